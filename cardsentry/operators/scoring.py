@@ -19,8 +19,12 @@ from cardsentry.operators import card_state as K
 from cardsentry.operators.fold import fold_rows
 
 
-def _card_window():
-    return Window.partitionBy("card_id").orderBy("seq")
+# Columns that fix the order of a card's transactions: arrival position.
+ORDER = ("seq",)
+
+
+def _card_window(order: tuple[str, ...] = ORDER):
+    return Window.partitionBy("card_id").orderBy(*order)
 
 
 def normalize_card_txns(card_txns: DataFrame) -> DataFrame:
@@ -51,14 +55,14 @@ def normalize_transactions(txns: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def with_history(txns: DataFrame) -> DataFrame:
+def with_history(txns: DataFrame, order: tuple[str, ...] = ORDER) -> DataFrame:
     """Add n, prev_mean, prev_std and z over the card's previous 30 amounts.
 
     The history is the bounded frame of at most 30 earlier rows. Sums run left
     to right, and a history of equal amounts has deviation exactly 0, so float
     noise can never make a constant history look dispersed.
     """
-    w = _card_window().rowsBetween(-K.ZSCORE_WINDOW, -1)
+    w = _card_window(order).rowsBetween(-K.ZSCORE_WINDOW, -1)
     hist = F.col("_history")
     n = F.col("n")
     mean = F.col("prev_mean")
@@ -78,9 +82,9 @@ def with_history(txns: DataFrame) -> DataFrame:
     )
 
 
-def with_legs(txns: DataFrame) -> DataFrame:
+def with_legs(txns: DataFrame, order: tuple[str, ...] = ORDER) -> DataFrame:
     """Add the previous point and the leg from it: distance, elapsed time, speed."""
-    w = _card_window()
+    w = _card_window(order)
     prev = txns.select(
         "*",
         F.lag("ts_us").over(w).alias("prev_ts_us"),
@@ -95,9 +99,9 @@ def with_legs(txns: DataFrame) -> DataFrame:
     return leg.withColumn("speed_kmh", speed)
 
 
-def with_lateness(txns: DataFrame) -> DataFrame:
+def with_lateness(txns: DataFrame, order: tuple[str, ...] = ORDER) -> DataFrame:
     """Add lateness_seconds: how far ts lies before the card's latest earlier ts."""
-    w = _card_window().rowsBetween(Window.unboundedPreceding, -1)
+    w = _card_window(order).rowsBetween(Window.unboundedPreceding, -1)
     latest = F.max("ts_us").over(w)
     return txns.withColumn(
         "lateness_seconds",
@@ -109,19 +113,21 @@ HIT_INPUTS = ["card_id", "seq", "ts_us", "lat", "lon", "amount", "card_limit", "
               "prev_std", "z", "prev_lat", "prev_lon", "speed_kmh"]
 
 
-def score(txns: DataFrame, lateness: bool = False, keep: list[str] | None = None) -> DataFrame:
+def score(txns: DataFrame, lateness: bool = False, keep: list[str] | None = None,
+          order: tuple[str, ...] = ORDER) -> DataFrame:
     """All rule inputs and outcomes per transaction (output of a normalize_* function).
 
     Only the columns the alarms need, plus ``keep``, travel through the
-    Python fold.
+    Python fold. ``order`` names the columns that order a card's rows.
     """
-    scored = with_legs(with_history(txns))
+    scored = with_legs(with_history(txns, order), order)
     cols = HIT_INPUTS + (["lateness_seconds"] if lateness else []) + list(keep or [])
+    cols += [c for c in order if c not in cols]
     if lateness:
-        scored = with_lateness(scored)
-    # The window leaves rows partitioned by card and sorted by (card, seq); the
-    # explicit sort states what the fold relies on and is elided by the planner.
-    return fold_rows(scored.select(*cols).sortWithinPartitions("card_id", "seq"))
+        scored = with_lateness(scored, order)
+    # The window leaves rows partitioned by card and sorted by (card, order);
+    # the explicit sort states what the fold relies on and is elided by the planner.
+    return fold_rows(scored.select(*cols).sortWithinPartitions("card_id", *order))
 
 
 def _typed_null(name: str) -> Column:

@@ -60,3 +60,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/cardsentry-{purpose}-{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers when it is not installed there.
+
+    Zips the package next to the driver and adds it with ``addPyFile``;
+    Spark copies it to every executor. Installed deployments do not need it.
+    """
+    import pathlib
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_cardsentry_shipped", False):
+        return
+    package = pathlib.Path(__file__).resolve().parent
+    target = pathlib.Path(tempfile.mkdtemp(prefix="cardsentry-pkg-")) / "cardsentry.zip"
+    with zipfile.ZipFile(target, "w") as zf:
+        for file in package.rglob("*.py"):
+            zf.write(file, file.relative_to(package.parent).as_posix())
+    sc.addPyFile(str(target))
+    sc._cardsentry_shipped = True

@@ -53,13 +53,13 @@ def classify_alarm_messages(messages: DataFrame) -> DataFrame:
 def decode_alarms(messages: DataFrame) -> DataFrame:
     """Typed alarms: one row per seq whose message is a JSON object."""
     return (classify_alarm_messages(messages).filter("valid")
-            .select(*S.DECODED_ALARM_COLUMNS).dropDuplicates(["seq"]))
+            .select(*S.DECODED_ALARM_COLUMNS).distinct())
 
 
 def rejected_alarms(messages: DataFrame) -> DataFrame:
     """Quarantine: one row per seq whose message is null, not JSON or not an object."""
     return (classify_alarm_messages(messages).filter(~F.col("valid"))
-            .select("seq", "msg_value").dropDuplicates(["seq"]))
+            .select("seq", "msg_value").distinct())
 
 
 def _location(lat: str, lon: str) -> Column:

@@ -66,13 +66,13 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 def decode_transactions(messages: DataFrame) -> DataFrame:
     """Typed transactions from raw messages: valid messages only, one row per seq."""
     return (classify_messages(messages).filter(F.col("reason").isNull())
-            .select(*S.TRANSACTION_COLUMNS).dropDuplicates(["seq"]))
+            .select(*S.TRANSACTION_COLUMNS).distinct())
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Quarantine: one row per seq whose message cannot be scored, with the first reason."""
     return (classify_messages(messages).filter(F.col("reason").isNotNull())
-            .select("seq", "msg_value", "reason").dropDuplicates(["seq"]))
+            .select("seq", "msg_value", "reason").distinct())
 
 
 def rejection_summary(messages: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def rejection_summary(messages: DataFrame) -> DataFrame:
     One aggregation gives counts for every outcome, valid included; the total
     is a sum over those few rows, so no second scan or join is needed.
     """
-    per_seq = classify_messages(messages).select("seq", "reason").dropDuplicates(["seq"])
+    per_seq = classify_messages(messages).select("seq", "reason").distinct()
     counts = per_seq.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
     total = F.sum("messages").over(Window.partitionBy())
     return (counts.withColumn("share", F.col("messages") / total)
@@ -105,7 +105,7 @@ def transaction_payload(card_id: Column, user_id: Column, lat: Column, lon: Colu
 
 def encode_transactions(card_txns: DataFrame) -> DataFrame:
     """Typed archive rows as topic messages keyed by card, one per seq."""
-    rows = card_txns.dropDuplicates(["seq"])
+    rows = card_txns.distinct()
     return rows.select(
         "seq",
         F.col("card_id").alias("msg_key"),
