@@ -17,7 +17,7 @@ from cardsentry import schemas as S
 from cardsentry.operators import reports as RP
 from cardsentry.operators import rules as R
 from cardsentry.plans import batch as B
-from cardsentry.session import fresh_work_dir
+from cardsentry.session import fresh_work_dir, spread
 from cardsentry.sources import alarms as AL
 from cardsentry.sources import transactions as TX
 from cardsentry.streaming import jobs as SJ
@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _txn_messages(spark, folder):
-    return read_table(spark, folder, "txn_messages")
+    return spread(read_table(spark, folder, "txn_messages"))
 
 
 def _card_txns(spark, folder):
@@ -44,7 +44,7 @@ def _card_txns(spark, folder):
 
 
 def _alarm_messages(spark, folder):
-    return read_table(spark, folder, "alarm_messages")
+    return spread(read_table(spark, folder, "alarm_messages"))
 
 
 def _alarm_docs(spark, folder):

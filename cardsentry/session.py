@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: UTC session, adaptive execution with skew
 # handling, and Arrow batches small enough to keep Python workers lean.
@@ -81,3 +81,17 @@ def ship_package(spark: SparkSession) -> None:
             zf.write(file, file.relative_to(package.parent).as_posix())
     sc.addPyFile(str(target))
     sc._cardsentry_shipped = True
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a table read in fewer partitions than the cluster has cores.
+
+    Decoding raw messages is CPU-heavy and runs where the rows are read; a
+    small or single-row-group file would put it all on one core. Wide inputs
+    (the normal case at scale) are left as they are, so this never adds a
+    shuffle to a large job.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

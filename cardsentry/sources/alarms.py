@@ -22,32 +22,40 @@ _DETAIL_PATHS = {
 }
 
 
-def _detail(j: Column, name: str, dtype) -> Column:
-    path = _DETAIL_PATHS.get(name, f"$.details.{name}")
+def _detail_path(name: str) -> str:
+    return _DETAIL_PATHS.get(name, f"$.details.{name}")
+
+
+_PATHS = {"alarm_type": "$.alarm_type", "card_id": "$.card_id", "timestamp": "$.timestamp",
+          **{name: _detail_path(name) for name in S.DETAIL_NAMES}}
+
+
+def _detail(name: str, dtype) -> Column:
+    path = _detail_path(name)
     if dtype.typeName() == "integer":
-        return J.int_at(j, path)
+        return J.int_at(name, path)
     if dtype.typeName() == "string":
-        return J.string_at(j, path)
-    return J.double_at(j, path)
+        return J.string_at(name, path)
+    return J.double_at(name, path)
 
 
 def classify_alarm_messages(messages: DataFrame) -> DataFrame:
     """Every raw alarm message with ``valid`` and its decoded columns; not de-duplicated."""
     text = F.col("msg_value")
-    parsed = messages.select("seq", "msg_value", "broker_ts", J.parse(text).alias("_j"))
-    j = F.col("_j")
-    event_time = J.string_at(j, "$.timestamp")
-    ts = parse_iso_instant(event_time)
-    return parsed.select(
+    parsed = messages.select("seq", "msg_value", "broker_ts", J.parse(text).alias(J.PARSED))
+    typed = J.with_types(parsed, _PATHS)
+    values = typed.select(
         "seq", "msg_value", "broker_ts",
-        J.is_object(text, j).alias("valid"),
-        J.string_at(j, "$.alarm_type").alias("alarm_type"),
-        J.string_at(j, "$.card_id").alias("card_id"),
-        event_time.alias("event_time"),
-        ts.alias("ts"),
-        utc_date(ts).alias("alarm_date"),
-        *[_detail(j, name, dtype).alias(name) for name, dtype in S.DETAIL_COLUMNS],
+        J.is_object(text, F.col(J.PARSED)).alias("valid"),
+        J.string_at("alarm_type", "$.alarm_type").alias("alarm_type"),
+        J.string_at("card_id", "$.card_id").alias("card_id"),
+        J.string_at("timestamp", "$.timestamp").alias("event_time"),
+        *[_detail(name, dtype).alias(name) for name, dtype in S.DETAIL_COLUMNS],
     )
+    stamped = values.withColumn("ts", parse_iso_instant(F.col("event_time")))
+    return J.materialize(stamped.select(
+        "seq", "msg_value", "broker_ts", "valid", "alarm_type", "card_id", "event_time", "ts",
+        utc_date(F.col("ts")).alias("alarm_date"), *S.DETAIL_NAMES))
 
 
 def decode_alarms(messages: DataFrame) -> DataFrame:

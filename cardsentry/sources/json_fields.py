@@ -1,13 +1,21 @@
-"""Typed access to fields of a JSON message parsed once into a VARIANT."""
+"""Typed access to fields of a JSON message parsed once into a VARIANT.
+
+Decoding runs in stages so that every field is looked up once: the message
+is parsed, then each field's JSON type is taken as a column, then checks and
+typed values read those columns. Building the checks straight from the
+VARIANT would repeat the lookups inside every nested condition.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
+PARSED = "_j"
+
 
 def parse(text: Column) -> Column:
     """Parse a JSON text into a VARIANT; null when the text is not valid JSON."""
@@ -19,51 +27,74 @@ def is_object(text: Column, parsed: Column) -> Column:
     return F.coalesce(parsed.isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
 
 
-def kind(parsed: Column, path: str) -> Column:
-    """JSON type name of the value at ``path``: STRING, BIGINT, OBJECT<...>, VOID for
-    a JSON null; SQL null when the field is absent."""
-    return F.schema_of_variant(F.variant_get(parsed, path, "variant"))
+def materialize(df: DataFrame) -> DataFrame:
+    """Keep decoded columns computed once for the filters that follow.
+
+    The optimizer moves filters below projections by copying the projected
+    expressions into the filter, which for a decoder means parsing each
+    message again for every condition. Passing the row through a one-element
+    ``inline`` makes the columns generator outputs, which filters cannot be
+    moved below.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def type_column(name: str) -> str:
+    return f"_t_{name}"
+
+
+def with_types(parsed: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """Add one ``_t_<name>`` column per path: the JSON type name of the value there
+    (STRING, BIGINT, DECIMAL(p,s), OBJECT<...>, VOID for a JSON null), or null when
+    the field is absent."""
+    j = F.col(PARSED)
+    return parsed.select("*", *[
+        F.schema_of_variant(F.variant_get(j, path, "variant")).alias(type_column(name))
+        for name, path in paths.items()])
+
+
+def _t(name: str) -> Column:
+    return F.col(type_column(name))
 
 
-def absent_or_null(parsed: Column, path: str) -> Column:
-    k = kind(parsed, path)
-    return k.isNull() | (k == "VOID")
+def absent_or_null(name: str) -> Column:
+    return _t(name).isNull() | (_t(name) == "VOID")
 
 
-def is_string(parsed: Column, path: str) -> Column:
-    return F.coalesce(kind(parsed, path) == "STRING", F.lit(False))
+def is_string(name: str) -> Column:
+    return F.coalesce(_t(name) == "STRING", F.lit(False))
 
 
-def is_number(parsed: Column, path: str) -> Column:
-    return F.coalesce(kind(parsed, path).rlike(_NUMBER), F.lit(False))
+def is_number(name: str) -> Column:
+    return F.coalesce(_t(name).rlike(_NUMBER), F.lit(False))
 
 
-def is_integer(parsed: Column, path: str) -> Column:
-    return F.coalesce(kind(parsed, path).rlike(_INTEGER), F.lit(False))
+def is_integer(name: str) -> Column:
+    return F.coalesce(_t(name).rlike(_INTEGER), F.lit(False))
 
 
-def is_boolean(parsed: Column, path: str) -> Column:
-    return F.coalesce(kind(parsed, path) == "BOOLEAN", F.lit(False))
+def is_boolean(name: str) -> Column:
+    return F.coalesce(_t(name) == "BOOLEAN", F.lit(False))
 
 
-def is_json_object(parsed: Column, path: str) -> Column:
-    return F.coalesce(kind(parsed, path).startswith("OBJECT"), F.lit(False))
+def is_json_object(name: str) -> Column:
+    return F.coalesce(_t(name).startswith("OBJECT"), F.lit(False))
 
 
-def string_at(parsed: Column, path: str) -> Column:
+def string_at(name: str, path: str) -> Column:
     """The string at ``path``, or null when absent or not a string."""
-    return F.when(is_string(parsed, path), F.variant_get(parsed, path, "string"))
+    return F.when(is_string(name), F.variant_get(F.col(PARSED), path, "string"))
 
 
-def double_at(parsed: Column, path: str) -> Column:
+def double_at(name: str, path: str) -> Column:
     """The number at ``path`` as a double, or null when absent or not a number."""
-    return F.when(is_number(parsed, path), F.try_variant_get(parsed, path, "double"))
+    return F.when(is_number(name), F.try_variant_get(F.col(PARSED), path, "double"))
 
 
-def int_at(parsed: Column, path: str) -> Column:
+def int_at(name: str, path: str) -> Column:
     """The integer at ``path`` as an int, or null when absent, not an integer or too large."""
-    return F.when(is_integer(parsed, path), F.try_variant_get(parsed, path, "int"))
+    return F.when(is_integer(name), F.try_variant_get(F.col(PARSED), path, "int"))
 
 
-def boolean_at(parsed: Column, path: str) -> Column:
-    return F.when(is_boolean(parsed, path), F.variant_get(parsed, path, "boolean"))
+def boolean_at(name: str, path: str) -> Column:
+    return F.when(is_boolean(name), F.variant_get(F.col(PARSED), path, "boolean"))

@@ -23,8 +23,16 @@ BAD_FIELD = "bad_field"
 REJECTION_REASONS = (NOT_OBJECT, NO_CARD, BAD_TIMESTAMP, BAD_LOCATION, BAD_FIELD)
 
 
-def _optional_ok(j: Column, path: str, check) -> Column:
-    return J.absent_or_null(j, path) | check(j, path)
+_PATHS = {
+    "card_id": "$.card_id", "user_id": "$.user_id", "timestamp": "$.timestamp",
+    "location": "$.location", "lat": "$.location.lat", "lon": "$.location.lon",
+    "amount": "$.amount", "limit": "$.limit", "is_anomaly": "$.is_anomaly",
+    "anomaly_type": "$.anomaly_type",
+}
+
+
+def _optional_ok(name: str, check) -> Column:
+    return J.absent_or_null(name) | check(name)
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -33,34 +41,36 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Keeps ``seq``, ``msg_value`` and ``broker_ts``; does not de-duplicate.
     """
     text = F.col("msg_value")
-    parsed = messages.select("seq", "msg_value", "broker_ts", J.parse(text).alias("_j"))
-    j = F.col("_j")
-    ts = parse_iso_instant(J.string_at(j, "$.timestamp"))
-    location_ok = (J.is_json_object(j, "$.location") & J.is_number(j, "$.location.lat")
-                   & J.is_number(j, "$.location.lon"))
-    fields_ok = (_optional_ok(j, "$.amount", J.is_number)
-                 & _optional_ok(j, "$.limit", J.is_number)
-                 & _optional_ok(j, "$.is_anomaly", J.is_boolean)
-                 & _optional_ok(j, "$.anomaly_type", J.is_string)
-                 & _optional_ok(j, "$.user_id", J.is_string))
-    reason = (F.when(~J.is_object(text, j), F.lit(NOT_OBJECT))
-              .when(~J.is_string(j, "$.card_id"), F.lit(NO_CARD))
-              .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
-              .when(~location_ok, F.lit(BAD_LOCATION))
-              .when(~fields_ok, F.lit(BAD_FIELD)))
-    return parsed.select(
+    parsed = messages.select("seq", "msg_value", "broker_ts", J.parse(text).alias(J.PARSED))
+    typed = J.with_types(parsed, _PATHS)
+    values = typed.select(
         "seq", "msg_value", "broker_ts",
-        reason.alias("reason"),
-        J.string_at(j, "$.card_id").alias("card_id"),
-        J.string_at(j, "$.user_id").alias("user_id"),
-        J.double_at(j, "$.location.lat").alias("lat"),
-        J.double_at(j, "$.location.lon").alias("lon"),
-        F.coalesce(J.double_at(j, "$.amount"), F.lit(0.0)).alias("amount"),
-        F.coalesce(J.double_at(j, "$.limit"), F.lit(0.0)).alias("card_limit"),
-        ts.alias("ts"),
-        F.coalesce(J.boolean_at(j, "$.is_anomaly"), F.lit(False)).alias("is_anomaly"),
-        F.coalesce(J.string_at(j, "$.anomaly_type"), F.lit("NONE")).alias("anomaly_type"),
+        J.is_object(text, F.col(J.PARSED)).alias("_object"),
+        J.is_string("card_id").alias("_card_ok"),
+        (J.is_json_object("location") & J.is_number("lat") & J.is_number("lon")).alias("_loc_ok"),
+        (_optional_ok("amount", J.is_number) & _optional_ok("limit", J.is_number)
+         & _optional_ok("is_anomaly", J.is_boolean) & _optional_ok("anomaly_type", J.is_string)
+         & _optional_ok("user_id", J.is_string)).alias("_fields_ok"),
+        J.string_at("timestamp", "$.timestamp").alias("_ts_text"),
+        J.string_at("card_id", "$.card_id").alias("card_id"),
+        J.string_at("user_id", "$.user_id").alias("user_id"),
+        J.double_at("lat", "$.location.lat").alias("lat"),
+        J.double_at("lon", "$.location.lon").alias("lon"),
+        F.coalesce(J.double_at("amount", "$.amount"), F.lit(0.0)).alias("amount"),
+        F.coalesce(J.double_at("limit", "$.limit"), F.lit(0.0)).alias("card_limit"),
+        F.coalesce(J.boolean_at("is_anomaly", "$.is_anomaly"), F.lit(False)).alias("is_anomaly"),
+        F.coalesce(J.string_at("anomaly_type", "$.anomaly_type"),
+                   F.lit("NONE")).alias("anomaly_type"),
     )
+    stamped = values.withColumn("ts", parse_iso_instant(F.col("_ts_text")))
+    reason = (F.when(~F.col("_object"), F.lit(NOT_OBJECT))
+              .when(~F.col("_card_ok"), F.lit(NO_CARD))
+              .when(F.col("ts").isNull(), F.lit(BAD_TIMESTAMP))
+              .when(~F.col("_loc_ok"), F.lit(BAD_LOCATION))
+              .when(~F.col("_fields_ok"), F.lit(BAD_FIELD)))
+    return J.materialize(stamped.select(
+        "seq", "msg_value", "broker_ts", reason.alias("reason"), "card_id", "user_id", "lat",
+        "lon", "amount", "card_limit", "ts", "is_anomaly", "anomaly_type"))
 
 
 def decode_transactions(messages: DataFrame) -> DataFrame:
