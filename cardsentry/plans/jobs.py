@@ -27,6 +27,10 @@ from cardsentry.streaming import views
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -82,7 +86,8 @@ def encode_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction topic replayed as a stream into a raw-record sink, read back."""
     work = fresh_work_dir(spark, "transaction-stream")
-    raw = SS.transaction_stream(spark, table_path(folder, "txn_messages"))
+    raw = SS.transaction_stream(spark, table_path(folder, "txn_messages"),
+                                partitions=_cores(spark))
     unique = (raw.withWatermark("broker_ts", SJ.DEFAULT_COPY_DELAY)
               .dropDuplicatesWithinWatermark(["seq"]))
     q = (unique.writeStream.format("parquet").option("path", f"{work}/records")
@@ -104,7 +109,7 @@ def rejected_alarms(spark: SparkSession, folder: str) -> DataFrame:
 def store_alarms(spark: SparkSession, folder: str) -> DataFrame:
     """The alarm store job over the alarm topic replayed as a stream; history read back."""
     work = fresh_work_dir(spark, "alarm-store")
-    raw = SS.alarm_stream(spark, table_path(folder, "alarm_messages"))
+    raw = SS.alarm_stream(spark, table_path(folder, "alarm_messages"), partitions=_cores(spark))
     SJ.await_all(SJ.start_alarm_store(raw, f"{work}/history", f"{work}/rejected",
                                       f"{work}/checkpoints", AVAILABLE_NOW))
     return AL.read_history(spark, f"{work}/history")
@@ -195,6 +200,12 @@ def card_rule_state(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*CARD_RULE_STATE_COLUMNS)
 
 
+def backfill_alarms_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarms on the raw messages when each card's archive history comes first."""
+    decoded = TX.decode_transactions(_txn_messages(spark, folder))
+    return B.backfill_alarms_batch(_card_txns(spark, folder), decoded)
+
+
 def detect_alarms_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Batch detection over raw messages; alarm table and quarantine written."""
     work = fresh_work_dir(spark, "detect-batch")
@@ -302,7 +313,8 @@ def flatten_alarms(spark: SparkSession, folder: str) -> DataFrame:
 
 def _run_detection(spark, folder, start_states=None):
     work = fresh_work_dir(spark, "stream-detect")
-    raw = SS.transaction_stream(spark, table_path(folder, "txn_messages"))
+    raw = SS.transaction_stream(spark, table_path(folder, "txn_messages"),
+                                partitions=_cores(spark))
     SJ.await_all(SJ.start_detection(raw, f"{work}/alarms", f"{work}/rejected",
                                     f"{work}/checkpoints", AVAILABLE_NOW, start_states))
     return spark.read.parquet(f"{work}/alarms")
@@ -331,7 +343,7 @@ def stream_alarms_from_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def _view_job(spark, folder, name, start, table, schema_of):
     work = fresh_work_dir(spark, name)
     read = SS.alarm_stream if table == "alarm_messages" else SS.transaction_stream
-    raw = read(spark, table_path(folder, table))
+    raw = read(spark, table_path(folder, table), partitions=_cores(spark))
     q = start(raw, f"{work}/view", f"{work}/checkpoints", trigger=AVAILABLE_NOW)
     SJ.await_all([q])
     return views.read_version(spark, f"{work}/view", schema_of(spark))
@@ -393,7 +405,12 @@ def dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
         F.max("seq").cast("double").alias("value")).select(
         F.lit("latest_alarm_seq").alias("panel"), F.col("alarm_type").alias("metric"), "value")
     recent = RP.recent_alarms(docs).agg(F.count(F.lit(1)).alias("recent_alarms"))
+    live_by_type = _view_job(spark, folder, "alarms-by-type", SJ.start_alarms_by_type,
+                             "alarm_messages", _schema("alarm_type string, alarm_count bigint"))
     panels = [
+        live_by_type.select(F.lit("alarms_by_type").alias("panel"),
+                            F.col("alarm_type").alias("metric"),
+                            F.col("alarm_count").cast("double").alias("value")),
         melt(stream_alarm_metrics(spark, folder), "alarm_metrics"),
         melt(stream_transaction_metrics(spark, folder), "transaction_metrics"),
         melt(stream_unique_cards(spark, folder), "unique_cards"),

@@ -95,6 +95,41 @@ def start_alarm_metrics(messages: DataFrame, path: str, checkpoint_dir: str,
                           trigger or {"processingTime": "5 seconds"})
 
 
+def start_alarms_by_type(messages: DataFrame, path: str, checkpoint_dir: str,
+                         trigger: dict | None = None,
+                         copy_delay: str = DEFAULT_COPY_DELAY) -> StreamingQuery:
+    """Keep the alarm count per type (missing type as UNKNOWN) current."""
+    alarms = decoded_alarm_stream(messages, copy_delay)
+    return _complete_view(RP.alarms_by_type(alarms), path, f"{checkpoint_dir}/alarms-by-type",
+                          trigger or {"processingTime": "5 seconds"})
+
+
+def start_alarm_publisher(alarms: DataFrame, checkpoint_dir: str, *,
+                          bootstrap_servers: str | None = None, topic: str = S.ALARM_TOPIC,
+                          path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Publish a stream of alarms as unkeyed JSON messages to Kafka or to a folder."""
+    from cardsentry.sources.alarms import alarm_payload
+
+    trigger = trigger or {"processingTime": "5 seconds"}
+    messages = alarms.select("seq", "alarm_type", alarm_payload().alias("msg_value"))
+    if bootstrap_servers:
+        return (_writer(messages.select(F.col("msg_value").alias("value")),
+                        f"{checkpoint_dir}/publish", trigger)
+                .format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+                .option("topic", topic).start())
+    return (_writer(messages, f"{checkpoint_dir}/publish", trigger)
+            .format("parquet").option("path", path).start())
+
+
+def split_topics(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split records of both topics, read together, into transaction and alarm records."""
+    txns = (records.filter(F.col("topic") == F.lit(S.TRANSACTION_TOPIC))
+            .select("seq", "msg_key", "msg_value", "broker_ts"))
+    alarms = (records.filter(F.col("topic") == F.lit(S.ALARM_TOPIC))
+              .select("seq", "msg_value", "broker_ts"))
+    return txns, alarms
+
+
 def transaction_metrics(txns: DataFrame) -> DataFrame:
     """Count, label split and amount totals of decoded transactions."""
     anomalous = F.coalesce(F.col("is_anomaly"), F.lit(False))

@@ -17,8 +17,18 @@ from cardsentry import schemas as S
 _PARTITION_BITS = 10
 
 
-def _file_stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None):
-    """Stream a Parquet folder, or a single Parquet file through a name filter on its folder."""
+def _file_stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None,
+                 partitions: int | None = None):
+    """Stream a Parquet folder, or a single Parquet file through a name filter on its folder.
+
+    With ``partitions``, each micro-batch is spread round-robin over that many
+    tasks before decoding, for replays whose files are few and large.
+    """
+    df = _file_reader(spark, schema, path, max_files_per_trigger)
+    return df.repartition(partitions) if partitions else df
+
+
+def _file_reader(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None):
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -32,11 +42,13 @@ def _file_stream(spark: SparkSession, schema, path: str, max_files_per_trigger:
 
 def kafka_topic(spark: SparkSession, bootstrap_servers: str, topics: str,
                 starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
-                options: dict | None = None) -> DataFrame:
+                options: dict | None = None, partitions: int | None = None) -> DataFrame:
     """Read Kafka topics as raw records (needs the Kafka connector on the classpath).
 
     ``seq`` is the offset with the partition in its low bits: a card's
     messages stay in one partition, so their seq order is their offset order.
+    ``partitions`` splits offset ranges into at least that many tasks, since
+    topics often have fewer partitions than the cluster has cores.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -44,6 +56,8 @@ def kafka_topic(spark: SparkSession, bootstrap_servers: str, topics: str,
               .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if partitions:
+        reader = reader.option("minPartitions", str(partitions))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     raw = reader.load()
@@ -61,7 +75,8 @@ def transaction_stream(spark: SparkSession, path: str | None = None, *,
                        bootstrap_servers: str | None = None,
                        topic: str = S.TRANSACTION_TOPIC, starting_offsets: str = "latest",
                        max_files_per_trigger: int | None = None,
-                       max_offsets_per_trigger: int | None = None) -> DataFrame:
+                       max_offsets_per_trigger: int | None = None,
+                       partitions: int | None = None) -> DataFrame:
     """Raw transaction records as a stream: seq, msg_key, msg_value, broker_ts.
 
     From Kafka when ``bootstrap_servers`` is given, starting at the newest
@@ -71,20 +86,21 @@ def transaction_stream(spark: SparkSession, path: str | None = None, *,
     """
     if bootstrap_servers:
         df = kafka_topic(spark, bootstrap_servers, topic, starting_offsets,
-                         max_offsets_per_trigger)
+                         max_offsets_per_trigger, partitions=partitions)
     else:
-        df = _file_stream(spark, S.TXN_MESSAGE_SCHEMA, path, max_files_per_trigger)
+        df = _file_stream(spark, S.TXN_MESSAGE_SCHEMA, path, max_files_per_trigger, partitions)
     return df.select("seq", "msg_key", "msg_value", "broker_ts")
 
 
 def alarm_stream(spark: SparkSession, path: str | None = None, *,
                  bootstrap_servers: str | None = None, topic: str = S.ALARM_TOPIC,
                  starting_offsets: str = "earliest", max_files_per_trigger: int | None = None,
-                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+                 max_offsets_per_trigger: int | None = None,
+                 partitions: int | None = None) -> DataFrame:
     """Raw alarm records as a stream (seq, msg_value, broker_ts), from the start by default."""
     if bootstrap_servers:
         df = kafka_topic(spark, bootstrap_servers, topic, starting_offsets,
-                         max_offsets_per_trigger)
+                         max_offsets_per_trigger, partitions=partitions)
     else:
-        df = _file_stream(spark, S.ALARM_MESSAGE_SCHEMA, path, max_files_per_trigger)
+        df = _file_stream(spark, S.ALARM_MESSAGE_SCHEMA, path, max_files_per_trigger, partitions)
     return df.select("seq", "msg_value", "broker_ts")

@@ -16,6 +16,7 @@ from cardsentry.operators import rules as R
 from cardsentry.plans import batch as B
 from cardsentry.sources import alarms as AL
 from cardsentry.sources import transactions as TX
+from cardsentry.streaming import detector
 from cardsentry.streaming import jobs as SJ
 from cardsentry.streaming import sources as SS
 from cardsentry.streaming import views
@@ -152,3 +153,38 @@ def test_live_views_equal_batch_reports(spark, data_root, tmp_path):
     check("lt", SJ.LATEST_TXNS_SCHEMA,
           RP.latest_by_seq(txns.select("seq", "card_id", "amount", "ts"), 100,
                            ["card_id", "amount", "ts"]))
+
+
+def test_live_type_counts_and_published_alarms(spark, data_root, tmp_path):
+    path = folder(data_root, "odd")
+    asrc, tsrc = str(tmp_path / "alarms"), str(tmp_path / "txns")
+    split_table(f"{path}/alarm_messages.parquet", asrc, parts=3)
+    split_table(f"{path}/txn_messages.parquet", tsrc, parts=3)
+    work = str(tmp_path / "work")
+    SJ.await_all([SJ.start_alarms_by_type(_alarm_stream(spark, asrc), f"{work}/bt",
+                                          f"{work}/ck", trigger=ONCE)])
+    got = views.read_version(spark, f"{work}/bt",
+                             spark.createDataFrame([], "alarm_type string, alarm_count bigint").schema)
+    alarms = AL.decode_alarms(spark.read.parquet(f"{path}/alarm_messages.parquet"))
+    assert_same_rows(spark_rows(got), spark_rows(RP.alarms_by_type(alarms)), got.columns)
+
+    live = detector.stream_alarms(_txn_stream(spark, tsrc))
+    SJ.await_all([SJ.start_alarm_publisher(live, f"{work}/ck-pub", path=f"{work}/topic",
+                                           trigger=ONCE)])
+    published = spark.read.parquet(f"{work}/topic").selectExpr(
+        "seq", "msg_value", "CAST(NULL AS TIMESTAMP) AS broker_ts")
+    back = AL.classify_alarm_messages(published).select(*S.ALARM_COLUMNS)
+    expected = R.alarms_from_transactions(
+        TX.decode_transactions(spark.read.parquet(f"{path}/txn_messages.parquet")))
+    assert_same_rows(spark_rows(back, S.ALARM_COLUMNS), spark_rows(expected, S.ALARM_COLUMNS),
+                     S.ALARM_COLUMNS)
+
+
+def test_split_topics_routes_by_topic(spark):
+    records = spark.createDataFrame(
+        [("raw_transactions", 1, "k", "{}", None), ("alarms", 1, None, "{}", None),
+         ("alarms", 2, None, None, None)],
+        "topic string, seq bigint, msg_key string, msg_value string, broker_ts timestamp")
+    txns, alarms = SJ.split_topics(records)
+    assert txns.count() == 1 and alarms.count() == 2
+    assert alarms.columns == ["seq", "msg_value", "broker_ts"]
