@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry import schemas as S
+from cardsentry.functions import utc_date
 from cardsentry.operators import reports as RP
 from cardsentry.operators import rules as R
 from cardsentry.plans import batch as B
@@ -206,6 +207,28 @@ def backfill_alarms_batch(spark: SparkSession, folder: str) -> DataFrame:
     return B.backfill_alarms_batch(_card_txns(spark, folder), decoded)
 
 
+def detect_alarms_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch detection run one arrival day at a time, each day resuming from the card
+    states the previous day wrote; gives the same alarms as one run over everything.
+
+    A card's messages arrive in seq order and broker time grows with seq, so
+    arrival days are seq ranges, and copies of a message share its day.
+    """
+    work = fresh_work_dir(spark, "detect-daily")
+    messages = _txn_messages(spark, folder)
+    day = utc_date(F.col("broker_ts"))
+    days = [r[0] for r in messages.select(day.alias("d")).distinct().orderBy("d").collect()]
+    states = None
+    for d in days:
+        out = f"{work}/states/day={d.isoformat()}"
+        B.detect_increment(spark, messages.filter(day == F.lit(d)), states,
+                           f"{work}/alarms/day={d.isoformat()}", out)
+        states = out
+    if not days:
+        return spark.createDataFrame([], S.ALARM_SCHEMA)
+    return spark.read.parquet(f"{work}/alarms").select(*S.ALARM_COLUMNS)
+
+
 def detect_alarms_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Batch detection over raw messages; alarm table and quarantine written."""
     work = fresh_work_dir(spark, "detect-batch")

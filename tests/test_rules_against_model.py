@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
-from compare import close
+from compare import assert_same_rows, close, spark_rows
 from conftest import folder
 from model import run_model
+from pyspark.sql import functions as F
 
+from cardsentry import schemas as S
+from cardsentry.operators import resume as RS
 from cardsentry.operators import rules as R
+from cardsentry.operators import scoring as SC
 
 DATASETS = ["sf0.001", "odd"]
 
@@ -84,3 +88,20 @@ def test_multi_rule_and_label_agreement_are_consistent(dataset):
     assert sum(r.transactions for r in agreement if r.alarm_type == "NO_ALARM") == \
         len(per_row) - len(by_seq)
     assert sum(r.transactions for r in agreement if r.alarm_type != "NO_ALARM") == len(alarms)
+
+
+@pytest.mark.parametrize("data", DATASETS)
+def test_resuming_from_state_equals_scoring_whole_history(spark, data_root, data):
+    archive = spark.read.parquet(f"{folder(data_root, data)}/card_txns.parquet")
+    cut = archive.approxQuantile("seq", [0.5], 0.0)[0]
+    early, late = archive.filter(F.col("seq") <= cut), archive.filter(F.col("seq") > cut)
+    states = R.card_rule_state(early)
+    got = RS.resume_alarms(SC.normalize_card_txns(late), states).select(*S.ALARM_COLUMNS)
+    whole = R.all_alarms(archive).filter(F.col("seq") > cut)
+    cols = S.ALARM_COLUMNS
+    assert_same_rows(spark_rows(got, cols), spark_rows(whole, cols), cols)
+    after = RS.resume_states(SC.normalize_card_txns(late), states)
+    direct = R.card_rule_state(archive)
+    key = ["card_id", "amount_history", "last_ts", "last_lat", "last_lon", "place_count"]
+    assert sorted(map(tuple, after.select(*key).collect())) == \
+        sorted(map(tuple, direct.select(*key).collect()))

@@ -188,3 +188,13 @@ def test_split_topics_routes_by_topic(spark):
     txns, alarms = SJ.split_topics(records)
     assert txns.count() == 1 and alarms.count() == 2
     assert alarms.columns == ["seq", "msg_value", "broker_ts"]
+
+
+def test_daily_incremental_detection_equals_one_batch_run(spark, data_root):
+    from cardsentry.plans import jobs
+
+    path = folder(data_root, "odd")
+    daily = jobs.detect_alarms_incremental(spark, path)
+    once = jobs.detect_alarms_batch(spark, path)
+    assert_same_rows(spark_rows(daily, S.ALARM_COLUMNS), spark_rows(once, S.ALARM_COLUMNS),
+                     S.ALARM_COLUMNS)
