@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the transaction and stored-history reports."""
 
+from cardsentry.sources.transactions_sql import iso_instant_sql
+
 TRANSACTION_COUNT_SQL = "SELECT count(DISTINCT seq) AS transaction_count FROM card_txns"
 
 UNIQUE_CARDS_SQL = "SELECT count(DISTINCT card_id) AS unique_cards FROM card_txns"
@@ -57,13 +59,7 @@ SELECT CAST(row_number() OVER (ORDER BY alarm_type ASC NULLS LAST) AS INTEGER) A
 FROM c
 """
 
-_EVENT_TS = r"""
-CASE WHEN regexp_full_match(event_time,
-       '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
-       AND substr(event_time, 12, 2) < '24'
-     THEN TRY_CAST(CASE WHEN regexp_matches(event_time, '(Z|[+-]\d{2}:\d{2})$') THEN event_time
-                        ELSE event_time || 'Z' END AS TIMESTAMPTZ) END
-"""
+_EVENT_TS = iso_instant_sql("event_time")
 
 RECENT_ALARMS_SQL = f"""
 WITH d AS (SELECT *, {_EVENT_TS} AS ts FROM alarm_docs)

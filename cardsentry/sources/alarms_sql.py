@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the alarm-topic decoders and alarm reports."""
 
+from cardsentry.sources.transactions_sql import iso_instant_sql
+
 _NUM = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
 
@@ -53,12 +55,7 @@ am AS (
          {_string("$.alarm_type", "alarm_type")},
          {_string("$.card_id", "card_id")},
          event_time,
-         CASE WHEN regexp_full_match(event_time,
-                '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?(Z|[+-]\d{{2}}:\d{{2}})?')
-                AND substr(event_time, 12, 2) < '24'
-              THEN TRY_CAST(CASE WHEN regexp_matches(event_time, '(Z|[+-]\d{{2}}:\d{{2}})$')
-                                 THEN event_time ELSE event_time || 'Z' END AS TIMESTAMPTZ)
-         END AS ts,
+         {iso_instant_sql("event_time")} AS ts,
          {_DETAILS}
   FROM att
 ), decoded_alarms AS (

@@ -4,6 +4,17 @@ Each constant is a complete query over the tables registered as views under
 their own names; tests run it next to the Spark job and compare results.
 """
 
+def iso_instant_sql(text: str) -> str:
+    """The instant named by an ISO-8601 string column, or NULL: shape checked first,
+    no zone read as UTC, impossible dates and times and offsets beyond 18 hours refused."""
+    return rf"""CASE WHEN regexp_full_match({text},
+                '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?(Z|[+-]\d{{2}}:\d{{2}})?')
+                AND substr({text}, 12, 2) < '24'
+                AND NOT regexp_matches({text}, '[+-](19|[2-9]\d):\d{{2}}$|[+-]18:(0[1-9]|[1-5]\d)$')
+              THEN TRY_CAST(CASE WHEN regexp_matches({text}, '(Z|[+-]\d{{2}}:\d{{2}})$') THEN {text}
+                                 ELSE {text} || 'Z' END AS TIMESTAMPTZ) END"""
+
+
 # Every distinct raw message with its typed fields and rejection reason.
 CLASSIFIED_MESSAGES_CTE = r"""
 m AS (
@@ -29,11 +40,7 @@ m AS (
   FROM p
 ), c AS (
   SELECT *,
-         CASE WHEN ts_t = 'VARCHAR' AND regexp_full_match(
-                ts_s, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
-                AND substr(ts_s, 12, 2) < '24'
-              THEN TRY_CAST(CASE WHEN regexp_matches(ts_s, '(Z|[+-]\d{2}:\d{2})$') THEN ts_s
-                                 ELSE ts_s || 'Z' END AS TIMESTAMPTZ) END AS ts
+         CASE WHEN ts_t = 'VARCHAR' THEN {TS_EXPR} END AS ts
   FROM t
 ), classified AS (
   SELECT *,
@@ -64,7 +71,7 @@ m AS (
               ELSE 'NONE' END AS anomaly_type
   FROM c
 )
-"""
+""".replace("{TS_EXPR}", iso_instant_sql("ts_s"))
 
 DECODE_TRANSACTIONS_SQL = f"""
 WITH {CLASSIFIED_MESSAGES_CTE}
