@@ -12,7 +12,6 @@ because rows are never gathered per card.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,38 +63,6 @@ def _fold_rows(batches):
                          frequent_count=frequent, place_alarm=place_alarm)
 
 
-def _fold_state(batches):
-    """Emit each card's final state once its last row has passed."""
-    card = None
-    state = None
-    for pdf in batches:
-        out = []
-        cards = pdf["card_id"].to_numpy(dtype=object)
-        seqs = pdf["seq"].to_numpy(dtype=np.int64)
-        ts = pdf["ts_us"].to_numpy(dtype=np.int64)
-        lat = pdf["lat"].to_numpy(dtype=np.float64)
-        lon = pdf["lon"].to_numpy(dtype=np.float64)
-        amount = pdf["amount"].to_numpy(dtype=np.float64)
-        for i in range(len(pdf)):
-            if state is None or cards[i] != card:
-                if state is not None:
-                    out.append({"card_id": card, **state.to_row()})
-                card = cards[i]
-                state = CardState()
-            t = int(ts[i])
-            state.burst(t)
-            state.visit(float(lat[i]), float(lon[i]))
-            state.zscore(float(amount[i]))
-            state.travel(t, float(lat[i]), float(lon[i]))
-            state.lateness_us(t)
-            state.last_seq = int(seqs[i])
-        if out:
-            yield pd.DataFrame(out, columns=FOLD_STATE_SCHEMA.fieldNames())
-    if state is not None:
-        yield pd.DataFrame([{"card_id": card, **state.to_row()}],
-                           columns=FOLD_STATE_SCHEMA.fieldNames())
-
-
 def sorted_by_card(txns: DataFrame) -> DataFrame:
     """Hash-partition by card and sort each partition by (card, seq)."""
     return txns.repartition("card_id").sortWithinPartitions("card_id", "seq")
@@ -112,16 +79,6 @@ def fold_rows(ordered: DataFrame) -> DataFrame:
     return ordered.mapInPandas(_fold_rows, schema)
 
 
-def fold_state(ordered: DataFrame) -> DataFrame:
-    """One row per card with its rule state after its last transaction.
-
-    ``ordered`` needs ``card_id``, ``seq``, ``ts_us``, ``lat``, ``lon`` and
-    ``amount``, partitioned by card and sorted by (card, seq).
-    """
-    cols = ordered.select("card_id", "seq", "ts_us", "lat", "lon", "amount")
-    return cols.mapInPandas(_fold_state, FOLD_STATE_SCHEMA)
-
-
 def state_table(folded: DataFrame) -> DataFrame:
     """Turn raw fold output into the typed card state table."""
     return folded.select(

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cardsentry import schemas as S
 from cardsentry.operators import scoring as SC
-from cardsentry.operators.fold import fold_rows, fold_state, sorted_by_card, state_table
+from cardsentry.operators.fold import fold_rows, sorted_by_card
+from cardsentry.operators.resume import resume_states
 
 LIMIT_COLUMNS = ["card_id", "seq", "ts", "attempted_amount", "available_limit"]
 ZSCORE_COLUMNS = ["card_id", "seq", "ts", "amount", "window_mean", "window_std", "z_score",
@@ -103,8 +104,7 @@ def card_states(txns: DataFrame) -> DataFrame:
     Holds the places themselves, not only their number, so that detection
     can resume from it with the same results as replaying the history.
     """
-    ordered = sorted_by_card(txns.select("card_id", "seq", "ts_us", "lat", "lon", "amount"))
-    return state_table(fold_state(ordered))
+    return resume_states(txns, None)
 
 
 def card_rule_state(card_txns: DataFrame) -> DataFrame:
