@@ -6,8 +6,10 @@ window form; they are checked against a plain replay model in the tests.
 
 
 def round2(expr: str) -> str:
-    """Half-up rounding to 2 places on the decimal form of a double."""
-    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE)"
+    """Half-up rounding to 2 places on the decimal form of a double, after the same
+    tiny nudge off half-cent ties as the Spark jobs use."""
+    nudged = f"(({expr}) + 1e-9 + abs({expr}) * 1e-15)"
+    return f"CAST(round(CAST(CAST({nudged} AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE)"
 
 
 # One row per distinct archive transaction, missing amounts and limits as 0.
