@@ -135,7 +135,13 @@ def _typed_null(name: str) -> Column:
     return F.lit(None).cast(dtype)
 
 
-def _hit(condition: Column, alarm_type: str, details: dict[str, Column]) -> Column:
+def alarm_envelope(condition: Column, alarm_type: str, details: dict[str, Column]) -> Column:
+    """A rule hit in the common alarm shape, or null when ``condition`` is false.
+
+    The envelope is the triggering transaction's card, seq and event time plus
+    the type; ``details`` fills that type's detail columns and every other
+    detail column is a typed null.
+    """
     fields = [F.col("card_id").alias("card_id"), F.col("seq").alias("seq"),
               F.lit(alarm_type).alias("alarm_type"), F.timestamp_micros("ts_us").alias("ts")]
     for name, dtype in S.DETAIL_COLUMNS:
@@ -145,7 +151,7 @@ def _hit(condition: Column, alarm_type: str, details: dict[str, Column]) -> Colu
 
 
 def limit_hit() -> Column:
-    return _hit(F.col("amount") > F.col("card_limit"), S.LIMIT_EXCEEDED, {
+    return alarm_envelope(F.col("amount") > F.col("card_limit"), S.LIMIT_EXCEEDED, {
         "attempted_amount": F.col("amount"),
         "available_limit": F.col("card_limit"),
     })
@@ -154,7 +160,7 @@ def limit_hit() -> Column:
 def zscore_hit() -> Column:
     cond = ((F.col("n") >= K.ZSCORE_MIN_HISTORY) & (F.col("prev_std") > 0)
             & (F.abs(F.col("z")) > K.ZSCORE_THRESHOLD))
-    return _hit(cond, S.AMOUNT_ZSCORE, {
+    return alarm_envelope(cond, S.AMOUNT_ZSCORE, {
         "amount": round2(F.col("amount")),
         "window_mean": round2(F.col("prev_mean")),
         "window_std": round2(F.col("prev_std")),
@@ -164,14 +170,15 @@ def zscore_hit() -> Column:
 
 
 def burst_hit() -> Column:
-    return _hit(F.col("burst_alarm"), S.HIGH_FREQUENCY, {
+    return alarm_envelope(F.col("burst_alarm"), S.HIGH_FREQUENCY, {
         "transaction_count": F.col("recent_count"),
         "time_window_seconds": F.lit(K.BURST_WINDOW_SECONDS),
     })
 
 
 def travel_hit() -> Column:
-    return _hit(F.coalesce(F.col("speed_kmh") > K.MAX_SPEED_KMH, F.lit(False)), S.IMPOSSIBLE_TRAVEL, {
+    fast = F.coalesce(F.col("speed_kmh") > K.MAX_SPEED_KMH, F.lit(False))
+    return alarm_envelope(fast, S.IMPOSSIBLE_TRAVEL, {
         "speed_kmh": round2(F.col("speed_kmh")),
         "prev_lat": F.col("prev_lat"),
         "prev_lon": F.col("prev_lon"),
@@ -181,7 +188,7 @@ def travel_hit() -> Column:
 
 
 def place_hit() -> Column:
-    return _hit(F.col("place_alarm"), S.UNUSUAL_LOCATION, {
+    return alarm_envelope(F.col("place_alarm"), S.UNUSUAL_LOCATION, {
         "cur_lat": F.col("lat"),
         "cur_lon": F.col("lon"),
         "frequent_locations": F.col("frequent_count"),

@@ -94,3 +94,23 @@ def test_empty_input_gives_zeros(spark, archive):
     assert tuple(RP.transaction_monitor(empty).first()) == (0, 0, 0, 0, 0.0)
     assert tuple(RP.amount_summary(empty).first()) == (0.0, 0.0)
     assert RP.latest_transactions(empty).count() == 0
+
+
+def test_streaming_detector_raises_the_same_alarms(spark, archive, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cardsentry.sources import transactions as TX
+    from cardsentry.streaming import jobs as SJ
+    from cardsentry.streaming import sources as SS
+
+    messages = TX.encode_transactions(archive).select(
+        "seq", F.lit(0).alias("topic_partition"), "msg_key", "msg_value",
+        F.timestamp_micros(F.col("seq")).alias("broker_ts"))
+    src = str(tmp_path / "topic")
+    messages.repartition(3).write.parquet(src)
+    work = str(tmp_path / "work")
+    SJ.await_all(SJ.start_detection(SS.transaction_stream(spark, src), f"{work}/alarms",
+                                    f"{work}/rejected", f"{work}/ck", {"availableNow": True}))
+    rows = C.row_numbers(C.archive_rows())
+    got = {(*rows[a.seq], a.alarm_type) for a in spark.read.parquet(f"{work}/alarms").collect()}
+    assert got == C.expected_hits()
