@@ -233,7 +233,7 @@ def detect_alarms_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Batch detection over raw messages; alarm table and quarantine written."""
     work = fresh_work_dir(spark, "detect-batch")
     return B.detect_alarms_batch(spark, _txn_messages(spark, folder), f"{work}/alarms",
-                                 f"{work}/rejected")
+                                 f"{work}/rejected", f"{work}/staged")
 
 
 # --- reports over the alarm topic ------------------------------------------------
