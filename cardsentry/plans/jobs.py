@@ -28,8 +28,11 @@ from cardsentry.streaming import views
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+def _cores(spark: SparkSession) -> int | None:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
 
 
 def table_path(folder: str, name: str) -> str:

@@ -71,7 +71,11 @@ def ship_package(spark: SparkSession) -> None:
     import pathlib
     import zipfile
 
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Remote clients ship code with their own artifact API.
+        return
     if getattr(sc, "_cardsentry_shipped", False):
         return
     package = pathlib.Path(__file__).resolve().parent
@@ -91,7 +95,10 @@ def spread(df: DataFrame) -> DataFrame:
     (the normal case at scale) are left as they are, so this never adds a
     shuffle to a large job.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Without a local SparkContext (a remote client) the layout is left to the server.
+        return df
+    return df.repartition(target) if partitions < target else df
