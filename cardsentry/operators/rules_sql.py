@@ -27,8 +27,7 @@ SELECT card_id, seq, ts, amount AS attempted_amount, card_limit AS available_lim
 FROM txns WHERE amount > card_limit
 """
 
-HISTORY_CTE = f"""
-{TXNS_CTE},
+HISTORY_BODY = """
 hist AS (
   SELECT *, coalesce(list(amount) OVER (PARTITION BY card_id ORDER BY seq
                                         ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING),
@@ -48,6 +47,7 @@ hist AS (
   SELECT *, CASE WHEN prev_std > 0 THEN (amount - prev_mean) / prev_std END AS z FROM dev
 )
 """
+HISTORY_CTE = f"{TXNS_CTE},{HISTORY_BODY}"
 
 ROLLING_AMOUNT_STATS_SQL = f"""
 WITH {HISTORY_CTE}
@@ -61,8 +61,7 @@ SELECT card_id, seq, ts, {round2("amount")} AS amount, {round2("prev_mean")} AS
 FROM scored WHERE n >= 12 AND prev_std > 0 AND abs(z) > 4
 """
 
-LEGS_CTE = f"""
-{TXNS_CTE},
+LEGS_BODY = """
 prev AS (
   SELECT *, lag(ts) OVER w AS prev_ts, lag(lat) OVER w AS prev_lat, lag(lon) OVER w AS prev_lon
   FROM txns WINDOW w AS (PARTITION BY card_id ORDER BY seq)
@@ -82,6 +81,7 @@ prev AS (
   FROM dist
 )
 """
+LEGS_CTE = f"{TXNS_CTE},{LEGS_BODY}"
 
 TRAVEL_LEGS_SQL = f"""
 WITH {LEGS_CTE}

@@ -6,6 +6,7 @@ import pytest
 from compare import assert_same_rows, duck_connection, duck_rows, spark_rows
 from conftest import folder
 
+from cardsentry.operators import fold_sql as FS
 from cardsentry.operators import reports_sql as RS
 from cardsentry.operators import rules_sql as RQ
 from cardsentry.plans import jobs
@@ -57,6 +58,18 @@ CASES = [
     ("stored_money_at_risk", jobs.stored_money_at_risk, RS.STORED_MONEY_AT_RISK_SQL, ()),
     ("repeated_stored_alarms", jobs.repeated_stored_alarms, RS.REPEATED_STORED_ALARMS_SQL, ()),
     ("route_topics", jobs.route_topics, JS.ROUTE_TOPICS_SQL, ()),
+    ("high_frequency", jobs.high_frequency, FS.HIGH_FREQUENCY_SQL, ()),
+    ("recent_activity", jobs.recent_activity, FS.RECENT_ACTIVITY_SQL, ()),
+    ("unusual_location", jobs.unusual_location, FS.UNUSUAL_LOCATION_SQL, ()),
+    ("known_locations", jobs.known_locations, FS.KNOWN_LOCATIONS_SQL, ()),
+    ("card_rule_state", jobs.card_rule_state, FS.CARD_RULE_STATE_SQL, ()),
+    ("all_alarms", jobs.all_alarms, FS.ALL_ALARMS_SQL, ()),
+    ("multi_rule_transactions", jobs.multi_rule_transactions,
+     FS.MULTI_RULE_TRANSACTIONS_SQL, ()),
+    ("label_alarm_agreement", jobs.label_alarm_agreement, FS.LABEL_ALARM_AGREEMENT_SQL, ()),
+    ("detect_alarms_batch", jobs.detect_alarms_batch, FS.DETECT_ALARMS_BATCH_SQL, ()),
+    ("stream_alarms", jobs.stream_alarms, FS.DETECT_ALARMS_BATCH_SQL, ()),
+    ("stream_late_rows", jobs.stream_late_rows, FS.STREAM_LATE_ROWS_SQL, ()),
 ]
 
 
