@@ -188,3 +188,30 @@ per_txn AS (
 )
 SELECT label, alarm_type, count(*) AS transactions FROM per_txn GROUP BY label, alarm_type
 """
+
+# Archive rows first, then decoded messages, each in its own seq order: one
+# global key preserves that order for the rule bodies, and hits are mapped
+# back to the message seq.
+_BACKFILL_TXNS_CTE = f"""{CLASSIFIED_MESSAGES_CTE},
+archive AS (
+  SELECT DISTINCT seq, card_id, ts, location.lat AS lat, location.lon AS lon,
+         coalesce(amount, 0.0) AS amount, coalesce(card_limit, 0.0) AS card_limit
+  FROM card_txns
+), fresh AS (
+  SELECT DISTINCT seq, card_id, ts, lat, lon, amount, card_limit
+  FROM classified WHERE reason IS NULL
+), history AS (
+  SELECT 0 AS src, * FROM archive UNION ALL SELECT 1 AS src, * FROM fresh
+), keyed AS (
+  SELECT *, row_number() OVER (ORDER BY src, seq) AS k FROM history
+), txns AS (
+  SELECT k AS seq, card_id, ts, lat, lon, amount, card_limit FROM keyed
+)
+"""
+
+_BACKFILL_COLUMNS = ", ".join(
+    "kk.seq AS seq" if c.strip() == "seq" else f"a.{c.strip()}" for c in ALARM_COLUMNS.split(","))
+
+BACKFILL_ALARMS_SQL = f"""WITH RECURSIVE {_BACKFILL_TXNS_CTE}, {ALARMS_BODY}
+SELECT {_BACKFILL_COLUMNS} FROM alarms a JOIN keyed kk ON kk.k = a.seq WHERE kk.src = 1
+"""

@@ -70,6 +70,9 @@ CASES = [
     ("detect_alarms_batch", jobs.detect_alarms_batch, FS.DETECT_ALARMS_BATCH_SQL, ()),
     ("stream_alarms", jobs.stream_alarms, FS.DETECT_ALARMS_BATCH_SQL, ()),
     ("stream_late_rows", jobs.stream_late_rows, FS.STREAM_LATE_ROWS_SQL, ()),
+    ("backfill_alarms_batch", jobs.backfill_alarms_batch, FS.BACKFILL_ALARMS_SQL, ()),
+    ("stream_alarms_from_backfill", jobs.stream_alarms_from_backfill,
+     FS.BACKFILL_ALARMS_SQL, ()),
 ]
 
 
