@@ -99,3 +99,27 @@ SELECT alarm_type, card_id, event_time, count(*) AS copies,
 FROM alarm_docs GROUP BY alarm_type, card_id, event_time, details
 HAVING count(*) >= 2
 """
+
+_DETAIL_TEXT = [
+    ("details.attempted_amount", "details_attempted_amount"),
+    ("details.available_limit", "details_available_limit"),
+    ("details.amount", "details_amount"),
+    ("details.window_mean", "details_window_mean"),
+    ("details.window_std", "details_window_std"),
+    ("details.z_score", "details_z_score"),
+    ("details.window_size", "details_window_size"),
+    ("details.transaction_count", "details_transaction_count"),
+    ("details.time_window_seconds", "details_time_window_seconds"),
+    ("details.speed_kmh", "details_speed_kmh"),
+    ("details.previous_location.lat", "details_previous_location_lat"),
+    ("details.previous_location.lon", "details_previous_location_lon"),
+    ("details.current_location.lat", "details_current_location_lat"),
+    ("details.current_location.lon", "details_current_location_lon"),
+    ("details.frequent_locations", "details_frequent_locations"),
+    ("details.note", "details_note"),
+]
+
+FLATTEN_ALARMS_SQL = "SELECT coalesce(alarm_type, '') AS alarm_type, " \
+    "coalesce(card_id, '') AS card_id, coalesce(event_time, '') AS event_time, " + ", ".join(
+        f"coalesce(CAST({src} AS VARCHAR), '') AS {name}" for src, name in _DETAIL_TEXT) + \
+    " FROM alarm_docs"

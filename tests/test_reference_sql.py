@@ -58,6 +58,7 @@ CASES = [
     ("stored_money_at_risk", jobs.stored_money_at_risk, RS.STORED_MONEY_AT_RISK_SQL, ()),
     ("repeated_stored_alarms", jobs.repeated_stored_alarms, RS.REPEATED_STORED_ALARMS_SQL, ()),
     ("route_topics", jobs.route_topics, JS.ROUTE_TOPICS_SQL, ()),
+    ("flatten_alarms", jobs.flatten_alarms, RS.FLATTEN_ALARMS_SQL, ()),
     ("high_frequency", jobs.high_frequency, FS.HIGH_FREQUENCY_SQL, ()),
     ("recent_activity", jobs.recent_activity, FS.RECENT_ACTIVITY_SQL, ()),
     ("unusual_location", jobs.unusual_location, FS.UNUSUAL_LOCATION_SQL, ()),
