@@ -10,6 +10,8 @@ with an ``availableNow`` trigger over the table read as a stream.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,9 +225,12 @@ def detect_alarms_incremental(spark: SparkSession, folder: str) -> DataFrame:
     days = [r[0] for r in messages.select(day.alias("d")).distinct().orderBy("d").collect()]
     states = None
     for d in days:
+        start = dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc)
+        # A range on the raw column, so the day's filter reaches the Parquet scan.
+        today = messages.filter((F.col("broker_ts") >= F.lit(start))
+                                & (F.col("broker_ts") < F.lit(start + dt.timedelta(days=1))))
         out = f"{work}/states/day={d.isoformat()}"
-        B.detect_increment(spark, messages.filter(day == F.lit(d)), states,
-                           f"{work}/alarms/day={d.isoformat()}", out)
+        B.detect_increment(spark, today, states, f"{work}/alarms/day={d.isoformat()}", out)
         states = out
     if not days:
         return spark.createDataFrame([], S.ALARM_SCHEMA)
