@@ -343,11 +343,15 @@ def flatten_alarms(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming ---------------------------------------------------------------------
 
 def _run_detection(spark, folder, start_states=None):
+    """Decode the topic once into a staged table, then stream it through the detector."""
     work = fresh_work_dir(spark, "stream-detect")
     raw = SS.transaction_stream(spark, table_path(folder, "txn_messages"),
                                 partitions=_cores(spark))
-    SJ.await_all(SJ.start_detection(raw, f"{work}/alarms", f"{work}/rejected",
-                                    f"{work}/checkpoints", AVAILABLE_NOW, start_states))
+    SJ.await_all([SJ.start_decoder(raw, f"{work}/staged", f"{work}/checkpoints",
+                                   AVAILABLE_NOW)])
+    SJ.await_all([SJ.start_detection_from_staged(spark, f"{work}/staged", f"{work}/alarms",
+                                                 f"{work}/checkpoints", AVAILABLE_NOW,
+                                                 start_states)])
     return spark.read.parquet(f"{work}/alarms")
 
 

@@ -221,3 +221,69 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 def read_alarms(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+# Columns of the staged (decoded) message table written by the decoder.
+STAGED_COLUMNS = ["seq", "msg_value", "reason", "broker_ts", "card_id", "user_id", "lat", "lon",
+                  "amount", "card_limit", "ts", "is_anomaly", "anomaly_type"]
+
+
+def start_decoder(messages: DataFrame, staged_path: str, checkpoint_dir: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Parse each raw transaction message once and append it to a staged table.
+
+    Every micro-batch is written in one pass under ``batch=<id>/attempt=<uuid>``,
+    partitioned by ``outcome`` (valid or rejected); valid rows keep their typed
+    columns and rejected rows their raw text and reason. Nothing is ever
+    overwritten, so a replayed batch only adds copies, which readers drop by seq.
+    Downstream streams read ``outcome=valid`` instead of parsing again.
+    """
+    import uuid
+
+    from cardsentry.plans.batch import REJECTED, VALID
+
+    valid = F.col("reason").isNull()
+    staged = classify_messages(messages).select(
+        F.when(valid, F.lit(VALID)).otherwise(F.lit(REJECTED)).alias("outcome"),
+        "seq", F.when(~valid, F.col("msg_value")).alias("msg_value"),
+        *[c for c in STAGED_COLUMNS if c not in ("seq", "msg_value")])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        target = f"{staged_path}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        batch.write.partitionBy("outcome").parquet(target)
+
+    return (_writer(staged, f"{checkpoint_dir}/decoder", trigger or {"processingTime": "5 seconds"})
+            .foreachBatch(publish).start())
+
+
+def staged_stream(spark: SparkSession, staged_path: str) -> DataFrame:
+    """The valid rows of a staged table as a stream, in the order they were staged."""
+    from cardsentry.plans.batch import VALID
+
+    schema = spark.createDataFrame([], (
+        "seq bigint, msg_value string, reason string, broker_ts timestamp, card_id string, "
+        "user_id string, lat double, lon double, amount double, card_limit double, "
+        "ts timestamp, is_anomaly boolean, anomaly_type string")).schema
+    return (spark.readStream.schema(schema)
+            .parquet(f"{staged_path}/batch=*/attempt=*/outcome={VALID}"))
+
+
+def read_quarantine(spark: SparkSession, staged_path: str) -> DataFrame:
+    """Rejected messages of a staged table, one row per seq."""
+    from cardsentry.plans.batch import REJECTED
+
+    return (spark.read.parquet(f"{staged_path}/batch=*/attempt=*/outcome={REJECTED}")
+            .select("seq", "msg_value", "reason").distinct())
+
+
+def start_detection_from_staged(spark: SparkSession, staged_path: str, alarm_path: str,
+                                checkpoint_dir: str, trigger: dict | None = None,
+                                start_states: DataFrame | None = None) -> StreamingQuery:
+    """Score the staged valid transactions with per-card state; append alarms by date."""
+    rows = detector.RS.transactions_input(
+        staged_stream(spark, staged_path).withColumn("ts_us", F.unix_micros("ts")))
+    if start_states is not None:
+        rows = rows.unionByName(detector.RS.states_input(start_states))
+    alarms = detector.detect(rows)
+    return (_writer(alarms, f"{checkpoint_dir}/alarms", trigger or {"processingTime": "5 seconds"})
+            .format("parquet").partitionBy("alarm_date").option("path", alarm_path).start())

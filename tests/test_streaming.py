@@ -198,3 +198,25 @@ def test_daily_incremental_detection_equals_one_batch_run(spark, data_root):
     once = jobs.detect_alarms_batch(spark, path)
     assert_same_rows(spark_rows(daily, S.ALARM_COLUMNS), spark_rows(once, S.ALARM_COLUMNS),
                      S.ALARM_COLUMNS)
+
+
+def test_staged_detection_parses_once_and_matches_batch(spark, data_root, tmp_path):
+    path = folder(data_root, "odd")
+    src = str(tmp_path / "topic")
+    pending = split_table(f"{path}/txn_messages.parquet", src, parts=5, first=2)
+    work = str(tmp_path / "work")
+    for _ in range(2):
+        SJ.await_all([SJ.start_decoder(_txn_stream(spark, src), f"{work}/staged", f"{work}/ck",
+                                       ONCE)])
+        SJ.await_all([SJ.start_detection_from_staged(spark, f"{work}/staged", f"{work}/alarms",
+                                                     f"{work}/ck", ONCE)])
+        add_pending(pending)
+        pending = []
+    messages = spark.read.parquet(f"{path}/txn_messages.parquet")
+    expected = R.alarms_from_transactions(TX.decode_transactions(messages))
+    got = spark.read.parquet(f"{work}/alarms")
+    assert_same_rows(spark_rows(got, S.ALARM_COLUMNS), spark_rows(expected, S.ALARM_COLUMNS),
+                     S.ALARM_COLUMNS)
+    rejected = SJ.read_quarantine(spark, f"{work}/staged")
+    assert_same_rows(spark_rows(rejected), spark_rows(TX.rejected_messages(messages)),
+                     rejected.columns)
