@@ -92,7 +92,7 @@ def alarm_payload() -> Column:
         F.col("card_id").alias("card_id"),
         format_iso_utc(F.col("ts")).alias("timestamp"),
         F.struct(*details).alias("details"),
-    ))
+    ), {"ignoreNullFields": "true"})
 
 
 def encode_alarms(alarms: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ def transaction_payload(card_id: Column, user_id: Column, lat: Column, lon: Colu
         amount.alias("amount"), card_limit.alias("limit"),
         format_iso_utc(ts).alias("timestamp"),
         is_anomaly.alias("is_anomaly"), anomaly_type.alias("anomaly_type"),
-    ))
+    ), {"ignoreNullFields": "true"})
 
 
 def encode_transactions(card_txns: DataFrame) -> DataFrame:
