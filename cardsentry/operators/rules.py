@@ -16,6 +16,7 @@ from cardsentry import schemas as S
 from cardsentry.operators import scoring as SC
 from cardsentry.operators.fold import fold_rows, sorted_by_card
 from cardsentry.operators.resume import resume_states
+from cardsentry.operators.skew import DEFAULT_ROWS_PER_CHUNK
 
 LIMIT_COLUMNS = ["card_id", "seq", "ts", "attempted_amount", "available_limit"]
 ZSCORE_COLUMNS = ["card_id", "seq", "ts", "amount", "window_mean", "window_std", "z_score",
@@ -41,9 +42,24 @@ def limit_exceeded(card_txns: DataFrame) -> DataFrame:
     return SC.explode_alarms(SC.normalize_card_txns(over), [SC.limit_hit]).select(LIMIT_COLUMNS)
 
 
-def amount_zscore(card_txns: DataFrame) -> DataFrame:
-    """Amounts more than 4 sample deviations from the mean of the previous 30 (12 needed)."""
-    scored = SC.with_history(SC.normalize_card_txns(card_txns))
+def _history(card_txns: DataFrame, rows_per_chunk):
+    return SC.windowed(SC.normalize_card_txns(card_txns),
+                       lambda df, part: SC.with_history(df, partition=part), rows_per_chunk)
+
+
+def _legs(card_txns: DataFrame, rows_per_chunk):
+    return SC.windowed(SC.normalize_card_txns(card_txns),
+                       lambda df, part: SC.with_legs(df, partition=part), rows_per_chunk)
+
+
+def amount_zscore(card_txns: DataFrame, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK
+                  ) -> DataFrame:
+    """Amounts more than 4 sample deviations from the mean of the previous 30 (12 needed).
+
+    Very busy cards are split into chunks with halos (see ``skew``), so no card
+    has to be windowed in a single task.
+    """
+    scored = _history(card_txns, rows_per_chunk)
     return SC.explode_alarms(scored, [SC.zscore_hit]).select(ZSCORE_COLUMNS)
 
 
@@ -52,9 +68,10 @@ def high_frequency(card_txns: DataFrame) -> DataFrame:
     return SC.explode_alarms(_folded(card_txns), [SC.burst_hit]).select(BURST_COLUMNS)
 
 
-def impossible_travel(card_txns: DataFrame) -> DataFrame:
-    """Implied speed from the previous transaction above 1000 km/h."""
-    scored = SC.with_legs(SC.normalize_card_txns(card_txns))
+def impossible_travel(card_txns: DataFrame,
+                      rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Implied speed from the previous transaction above 1000 km/h (busy cards split)."""
+    scored = _legs(card_txns, rows_per_chunk)
     return SC.explode_alarms(scored, [SC.travel_hit]).select(TRAVEL_COLUMNS)
 
 
@@ -80,15 +97,17 @@ def alarms_from_transactions(txns: DataFrame, lateness: bool = False) -> DataFra
     return SC.explode_alarms(scored, extra=extra)
 
 
-def rolling_amount_stats(card_txns: DataFrame) -> DataFrame:
+def rolling_amount_stats(card_txns: DataFrame,
+                         rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per transaction: count, mean, deviation and z of the previous 30 amounts, unrounded."""
-    scored = SC.with_history(SC.normalize_card_txns(card_txns))
+    scored = _history(card_txns, rows_per_chunk)
     return scored.select("card_id", "seq", "n", "prev_mean", "prev_std", "z")
 
 
-def travel_legs(card_txns: DataFrame) -> DataFrame:
+def travel_legs(card_txns: DataFrame,
+                rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per transaction: distance, elapsed seconds and speed since the previous one."""
-    scored = SC.with_legs(SC.normalize_card_txns(card_txns))
+    scored = _legs(card_txns, rows_per_chunk)
     return scored.select("card_id", "seq", "distance_km", "elapsed_seconds", "speed_kmh")
 
 

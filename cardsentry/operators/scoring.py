@@ -23,8 +23,12 @@ from cardsentry.operators.fold import fold_rows
 ORDER = ("seq",)
 
 
-def _card_window(order: tuple[str, ...] = ORDER):
-    return Window.partitionBy("card_id").orderBy(*order)
+# Columns a card's window is partitioned by; chunked plans add "chunk".
+CARD = ("card_id",)
+
+
+def _card_window(order: tuple[str, ...] = ORDER, partition: tuple[str, ...] = CARD):
+    return Window.partitionBy(*partition).orderBy(*order)
 
 
 def normalize_card_txns(card_txns: DataFrame) -> DataFrame:
@@ -55,14 +59,15 @@ def normalize_transactions(txns: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def with_history(txns: DataFrame, order: tuple[str, ...] = ORDER) -> DataFrame:
+def with_history(txns: DataFrame, order: tuple[str, ...] = ORDER,
+                 partition: tuple[str, ...] = CARD) -> DataFrame:
     """Add n, prev_mean, prev_std and z over the card's previous 30 amounts.
 
     The history is the bounded frame of at most 30 earlier rows. Sums run left
     to right, and a history of equal amounts has deviation exactly 0, so float
     noise can never make a constant history look dispersed.
     """
-    w = _card_window(order).rowsBetween(-K.ZSCORE_WINDOW, -1)
+    w = _card_window(order, partition).rowsBetween(-K.ZSCORE_WINDOW, -1)
     hist = F.col("_history")
     n = F.col("n")
     mean = F.col("prev_mean")
@@ -82,9 +87,10 @@ def with_history(txns: DataFrame, order: tuple[str, ...] = ORDER) -> DataFrame:
     )
 
 
-def with_legs(txns: DataFrame, order: tuple[str, ...] = ORDER) -> DataFrame:
+def with_legs(txns: DataFrame, order: tuple[str, ...] = ORDER,
+              partition: tuple[str, ...] = CARD) -> DataFrame:
     """Add the previous point and the leg from it: distance, elapsed time, speed."""
-    w = _card_window(order)
+    w = _card_window(order, partition)
     prev = txns.select(
         "*",
         F.lag("ts_us").over(w).alias("prev_ts_us"),
@@ -99,6 +105,23 @@ def with_legs(txns: DataFrame, order: tuple[str, ...] = ORDER) -> DataFrame:
     return leg.withColumn("speed_kmh", speed)
 
 
+def windowed(txns: DataFrame, features, rows_per_chunk: int | None = None) -> DataFrame:
+    """Apply bounded-lookback window features, splitting very busy cards exactly.
+
+    ``features`` maps a DataFrame and a window partitioning to a DataFrame
+    (``with_history``, ``with_legs``). With ``rows_per_chunk``, cards with more
+    rows are cut into chunks scored in parallel, each with a halo of the rows
+    before it; the halo rows are dropped afterwards.
+    """
+    if rows_per_chunk is None:
+        return features(txns, CARD)
+    from cardsentry.operators.skew import chunk_cards
+
+    chunked = chunk_cards(txns, rows_per_chunk)
+    return features(chunked, ("card_id", "chunk")).filter(~F.col("is_halo")).drop(
+        "chunk", "is_halo")
+
+
 def with_lateness(txns: DataFrame, order: tuple[str, ...] = ORDER) -> DataFrame:
     """Add lateness_seconds: how far ts lies before the card's latest earlier ts."""
     w = _card_window(order).rowsBetween(Window.unboundedPreceding, -1)
