@@ -63,6 +63,33 @@ def _fold_rows(batches):
                          frequent_count=frequent, place_alarm=place_alarm)
 
 
+def _burst_rows(batches):
+    """Annotate rows with the burst outcome only; the state restarts with each segment."""
+    key = None
+    state = None
+    for pdf in batches:
+        n = len(pdf)
+        cards = pdf["card_id"].to_numpy(dtype=object)
+        segments = pdf["segment"].to_numpy(dtype=np.int64)
+        ts = pdf["ts_us"].to_numpy(dtype=np.int64)
+        recent = np.empty(n, dtype=np.int32)
+        for i in range(n):
+            k = (cards[i], segments[i])
+            if state is None or k != key:
+                key = k
+                state = CardState()
+            recent[i] = state.burst(int(ts[i]))
+        yield pdf.assign(recent_count=recent, burst_alarm=recent > 4)
+
+
+def burst_rows(segmented: DataFrame) -> DataFrame:
+    """Burst outcome per row over ``(card_id, segment)`` pieces, scored in parallel."""
+    ordered = (segmented.repartition("card_id", "segment")
+               .sortWithinPartitions("card_id", "segment", "seq"))
+    schema = T.StructType(list(ordered.schema.fields) + FOLD_ROW_FIELDS[:2])
+    return ordered.mapInPandas(_burst_rows, schema)
+
+
 def sorted_by_card(txns: DataFrame) -> DataFrame:
     """Hash-partition by card and sort each partition by (card, seq)."""
     return txns.repartition("card_id").sortWithinPartitions("card_id", "seq")

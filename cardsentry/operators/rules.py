@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from cardsentry import schemas as S
 from cardsentry.operators import scoring as SC
-from cardsentry.operators.fold import fold_rows, sorted_by_card
+from cardsentry.operators.fold import burst_rows, fold_rows, sorted_by_card
 from cardsentry.operators.resume import resume_states
-from cardsentry.operators.skew import DEFAULT_ROWS_PER_CHUNK
+from cardsentry.operators.skew import DEFAULT_ROWS_PER_CHUNK, burst_segments
 
 LIMIT_COLUMNS = ["card_id", "seq", "ts", "attempted_amount", "available_limit"]
 ZSCORE_COLUMNS = ["card_id", "seq", "ts", "amount", "window_mean", "window_std", "z_score",
@@ -63,9 +63,23 @@ def amount_zscore(card_txns: DataFrame, rows_per_chunk: int | None = DEFAULT_ROW
     return SC.explode_alarms(scored, [SC.zscore_hit]).select(ZSCORE_COLUMNS)
 
 
-def high_frequency(card_txns: DataFrame) -> DataFrame:
-    """More than 4 transactions within 10 s; the count starts afresh after each alarm."""
-    return SC.explode_alarms(_folded(card_txns), [SC.burst_hit]).select(BURST_COLUMNS)
+def _bursts(card_txns: DataFrame, rows_per_chunk):
+    txns = SC.normalize_card_txns(card_txns).select("card_id", "seq", "ts_us")
+    if rows_per_chunk is None:
+        return burst_rows(txns.withColumn("segment", F.lit(0).cast("long")))
+    return burst_rows(burst_segments(txns, rows_per_chunk))
+
+
+def high_frequency(card_txns: DataFrame,
+                   rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """More than 4 transactions within 10 s; the count starts afresh after each alarm.
+
+    Very busy cards are cut where a transaction comes more than 10 s after all
+    earlier ones of the card (the buffer is empty there whatever came before),
+    and the pieces are scored in parallel.
+    """
+    return SC.explode_alarms(_bursts(card_txns, rows_per_chunk), [SC.burst_hit]).select(
+        BURST_COLUMNS)
 
 
 def impossible_travel(card_txns: DataFrame,
@@ -111,9 +125,10 @@ def travel_legs(card_txns: DataFrame,
     return scored.select("card_id", "seq", "distance_km", "elapsed_seconds", "speed_kmh")
 
 
-def recent_activity(card_txns: DataFrame) -> DataFrame:
+def recent_activity(card_txns: DataFrame,
+                    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per transaction: the burst buffer size after adding it, and whether it alarms."""
-    return _folded(card_txns).select(
+    return _bursts(card_txns, rows_per_chunk).select(
         "card_id", "seq", "recent_count", F.col("burst_alarm").alias("alarm"))
 
 

@@ -28,12 +28,11 @@ DEFAULT_ROWS_PER_CHUNK = 2_000_000
 HALO = K.ZSCORE_WINDOW
 
 
-def chunk_cards(txns: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Add ``chunk`` (seq-range piece of a busy card, 0 otherwise) and ``is_halo`` (rows
-    copied in from earlier chunks) to normalized transactions.
+def assign_chunks(txns: DataFrame, rows_per_chunk: int) -> tuple[DataFrame, DataFrame]:
+    """Add ``chunk``: an even split of each busy card's seq range, 0 for other cards.
 
-    The busy-card table has at most total rows / ``rows_per_chunk`` entries, which
-    bounds what is broadcast.
+    Returns the rows and the busy-card table (card, seq range, pieces), which
+    has at most total rows / ``rows_per_chunk`` entries and is broadcast.
     """
     stats = txns.groupBy("card_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("seq").alias("_lo"), F.max("seq").alias("_hi"))
@@ -45,6 +44,51 @@ def chunk_cards(txns: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -
             .withColumn("chunk", F.coalesce(
                 F.floor((F.col("seq") - F.col("_lo")) / width).cast("long"), F.lit(0).cast("long")))
             .drop("_lo", "_hi", "_pieces"))
+    return rows, busy
+
+
+def burst_segments(txns: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Add ``segment``: pieces of each card that the burst rule can score independently.
+
+    A transaction more than 10 s after every earlier time of its card empties
+    the burst buffer whatever came before, so it can start a segment. Each
+    chunk of a busy card is re-cut at its first such row: rows before it
+    belong to the segment of the latest earlier chunk that has one. Needs
+    ``ts_us``. Cards that are not busy form one segment.
+    """
+    rows, _ = assign_chunks(txns, rows_per_chunk)
+    in_chunk = Window.partitionBy("card_id", "chunk").orderBy("seq")
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    chunk_max = rows.groupBy("card_id", "chunk").agg(F.max("ts_us").alias("_chunk_max"))
+    by_chunk = Window.partitionBy("card_id").orderBy("chunk")
+    earlier = (chunk_max.withColumn("_prior_max", F.max("_chunk_max").over(
+        by_chunk.rowsBetween(Window.unboundedPreceding, -1))).drop("_chunk_max"))
+    window_us = int(K.BURST_WINDOW_SECONDS * 1_000_000)
+    marked = (rows.join(earlier, ["card_id", "chunk"])
+              .withColumn("_prev_max", F.greatest(F.max("ts_us").over(before), F.col("_prior_max")))
+              .withColumn("_reset", F.col("_prev_max").isNull()
+                          | (F.col("ts_us") - F.col("_prev_max") > F.lit(window_us))))
+    has_reset = (marked.groupBy("card_id", "chunk").agg(F.max(F.col("_reset").cast("int"))
+                                                          .alias("_has"))
+                 .withColumn("_owner_before", F.max(F.when(F.col("_has") == 1, F.col("chunk")))
+                             .over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)))
+                 .drop("_has"))
+    seen = F.max(F.col("_reset").cast("int")).over(
+        in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+    return (marked.join(has_reset, ["card_id", "chunk"])
+            .withColumn("segment", F.when(seen == 1, F.col("chunk"))
+                        .otherwise(F.col("_owner_before")))
+            .drop("chunk", "_prior_max", "_prev_max", "_reset", "_owner_before"))
+
+
+def chunk_cards(txns: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Add ``chunk`` (seq-range piece of a busy card, 0 otherwise) and ``is_halo`` (rows
+    copied in from earlier chunks) to normalized transactions.
+
+    The busy-card table has at most total rows / ``rows_per_chunk`` entries, which
+    bounds what is broadcast.
+    """
+    rows, busy = assign_chunks(txns, rows_per_chunk)
     split = rows.join(F.broadcast(busy.select("card_id")), "card_id", "left_semi")
 
     by_chunk = Window.partitionBy("card_id", "chunk").orderBy(F.desc("seq"))

@@ -11,11 +11,12 @@ from cardsentry.operators import rules as R
 from cardsentry.operators import scoring as SC
 from cardsentry.operators.skew import chunk_cards
 
-FEATURES = [R.rolling_amount_stats, R.travel_legs, R.amount_zscore, R.impossible_travel]
+FEATURES = [R.rolling_amount_stats, R.travel_legs, R.amount_zscore, R.impossible_travel,
+            R.recent_activity, R.high_frequency]
 
 
 @pytest.mark.parametrize("data", ["odd", "sf0.001"])
-@pytest.mark.parametrize("rows_per_chunk", [5, 31, 400])
+@pytest.mark.parametrize("rows_per_chunk", [3, 31, 400])
 def test_chunked_features_equal_whole_cards(spark, data_root, data, rows_per_chunk):
     archive = spark.read.parquet(f"{folder(data_root, data)}/card_txns.parquet")
     for feature in FEATURES:
@@ -36,3 +37,14 @@ def test_busy_cards_are_spread_over_chunks(spark, data_root):
     assert halo and max(r["count"] for r in halo) <= 30
     plan = R.amount_zscore(archive, rows_per_chunk=50)._jdf.queryExecution().executedPlan()
     assert "hashpartitioning(card_id#" in plan.toString() and "chunk" in plan.toString()
+
+
+def test_burst_segments_start_where_the_buffer_is_empty(spark, data_root):
+    from cardsentry.operators.skew import burst_segments
+
+    archive = spark.read.parquet(f"{folder(data_root, 'odd')}/card_txns.parquet")
+    txns = SC.normalize_card_txns(archive).select("card_id", "seq", "ts_us")
+    segments = burst_segments(txns, rows_per_chunk=20)
+    assert segments.count() == txns.count()
+    pieces = segments.groupBy("card_id").agg(F.count_distinct("segment").alias("n")).collect()
+    assert max(r.n for r in pieces) > 3
