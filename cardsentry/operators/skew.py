@@ -54,31 +54,39 @@ def burst_segments(txns: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
     the burst buffer whatever came before, so it can start a segment. Each
     chunk of a busy card is re-cut at its first such row: rows before it
     belong to the segment of the latest earlier chunk that has one. Needs
-    ``ts_us``. Cards that are not busy form one segment.
+    ``ts_us``. Other cards are one segment and take no extra work; the
+    per-chunk tables cover busy cards only, so they are small and broadcast.
     """
-    rows, _ = assign_chunks(txns, rows_per_chunk)
+    rows, busy = assign_chunks(txns, rows_per_chunk)
+    busy_cards = F.broadcast(busy.select("card_id"))
+    plain = rows.join(busy_cards, "card_id", "left_anti").withColumn(
+        "segment", F.lit(0).cast("long"))
+    hot = rows.join(busy_cards, "card_id", "left_semi")
+
     in_chunk = Window.partitionBy("card_id", "chunk").orderBy("seq")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    chunk_max = rows.groupBy("card_id", "chunk").agg(F.max("ts_us").alias("_chunk_max"))
     by_chunk = Window.partitionBy("card_id").orderBy("chunk")
-    earlier = (chunk_max.withColumn("_prior_max", F.max("_chunk_max").over(
-        by_chunk.rowsBetween(Window.unboundedPreceding, -1))).drop("_chunk_max"))
+    earlier = (hot.groupBy("card_id", "chunk").agg(F.max("ts_us").alias("_chunk_max"))
+               .withColumn("_prior_max", F.max("_chunk_max").over(
+                   by_chunk.rowsBetween(Window.unboundedPreceding, -1)))
+               .drop("_chunk_max"))
     window_us = int(K.BURST_WINDOW_SECONDS * 1_000_000)
-    marked = (rows.join(earlier, ["card_id", "chunk"])
-              .withColumn("_prev_max", F.greatest(F.max("ts_us").over(before), F.col("_prior_max")))
+    marked = (hot.join(F.broadcast(earlier), ["card_id", "chunk"])
+              .withColumn("_prev_max", F.greatest(
+                  F.max("ts_us").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)),
+                  F.col("_prior_max")))
               .withColumn("_reset", F.col("_prev_max").isNull()
-                          | (F.col("ts_us") - F.col("_prev_max") > F.lit(window_us))))
-    has_reset = (marked.groupBy("card_id", "chunk").agg(F.max(F.col("_reset").cast("int"))
-                                                          .alias("_has"))
-                 .withColumn("_owner_before", F.max(F.when(F.col("_has") == 1, F.col("chunk")))
-                             .over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)))
-                 .drop("_has"))
-    seen = F.max(F.col("_reset").cast("int")).over(
-        in_chunk.rowsBetween(Window.unboundedPreceding, 0))
-    return (marked.join(has_reset, ["card_id", "chunk"])
-            .withColumn("segment", F.when(seen == 1, F.col("chunk"))
-                        .otherwise(F.col("_owner_before")))
-            .drop("chunk", "_prior_max", "_prev_max", "_reset", "_owner_before"))
+                          | (F.col("ts_us") - F.col("_prev_max") > F.lit(window_us)))
+              .withColumn("_seen", F.max(F.col("_reset").cast("int")).over(
+                  in_chunk.rowsBetween(Window.unboundedPreceding, 0))))
+    owners = (marked.groupBy("card_id", "chunk").agg(F.max("_seen").alias("_has"))
+              .withColumn("_owner_before", F.max(F.when(F.col("_has") == 1, F.col("chunk")))
+                          .over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)))
+              .drop("_has"))
+    segmented = (marked.join(F.broadcast(owners), ["card_id", "chunk"])
+                 .withColumn("segment", F.when(F.col("_seen") == 1, F.col("chunk"))
+                             .otherwise(F.col("_owner_before"))))
+    cols = [c for c in txns.columns] + ["segment"]
+    return plain.select(*cols).unionByName(segmented.select(*cols))
 
 
 def chunk_cards(txns: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
