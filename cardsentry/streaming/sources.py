@@ -36,7 +36,8 @@ def _file_reader(spark: SparkSession, schema, path: str, max_files_per_trigger:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+        parent = hpath.getParent().toString()
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(parent)
     return reader.parquet(path)
 
 

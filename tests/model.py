@@ -79,7 +79,8 @@ def run_model(rows):
                 feat.update(distance_km=None, elapsed_seconds=None, speed_kmh=None)
             last = (t, r["lat"], r["lon"])
             frequent = [p for p in places if p[2] >= 3]
-            if frequent and not any(dist_km(r["lat"], r["lon"], p[0], p[1]) <= 50 for p in frequent):
+            near = any(dist_km(r["lat"], r["lon"], p[0], p[1]) <= 50 for p in frequent)
+            if frequent and not near:
                 alarms.append((r["seq"], "UNUSUAL_LOCATION", {
                     "cur_lat": r["lat"], "cur_lon": r["lon"], "frequent_locations": len(frequent)}))
             for p in places:

@@ -30,8 +30,8 @@ row = st.tuples(
 )
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.too_slow,
-                                                                   HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None,
+          suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
 @given(st.lists(row, min_size=1, max_size=60))
 def test_random_histories_match_model(spark, rows):
     records, model_rows = [], []

@@ -163,8 +163,8 @@ def test_live_type_counts_and_published_alarms(spark, data_root, tmp_path):
     work = str(tmp_path / "work")
     SJ.await_all([SJ.start_alarms_by_type(_alarm_stream(spark, asrc), f"{work}/bt",
                                           f"{work}/ck", trigger=ONCE)])
-    got = views.read_version(spark, f"{work}/bt",
-                             spark.createDataFrame([], "alarm_type string, alarm_count bigint").schema)
+    schema = spark.createDataFrame([], "alarm_type string, alarm_count bigint").schema
+    got = views.read_version(spark, f"{work}/bt", schema)
     alarms = AL.decode_alarms(spark.read.parquet(f"{path}/alarm_messages.parquet"))
     assert_same_rows(spark_rows(got), spark_rows(RP.alarms_by_type(alarms)), got.columns)
 
