@@ -100,15 +100,22 @@ class CardState:
         """Place rule: score against frequent places, then learn the point.
 
         Returns the number of frequent places when scored and whether the
-        point was farther than the radius from all of them.
+        point was farther than the radius from all of them. Each place keeps
+        its radians and cosine, so a row costs one cosine plus the haversine
+        terms per place, computed exactly as :func:`haversine_km` does.
         """
         places = self.places
-        dists = [haversine_km(lat, lon, p[0], p[1]) for p in places]
+        phi1 = lat * _DEG
+        lam1 = lon * _DEG
+        cos1 = math.cos(phi1)
         frequent = 0
         near_frequent = False
         match = -1
         for i, p in enumerate(places):
-            near = dists[i] <= PLACE_RADIUS_KM
+            s_lat = math.sin((p[3] - phi1) / 2)
+            s_lon = math.sin((p[4] - lam1) / 2)
+            root = math.sqrt(s_lat * s_lat + cos1 * p[5] * s_lon * s_lon)
+            near = 2.0 * math.asin(1.0 if root > 1.0 else root) * EARTH_RADIUS_KM <= PLACE_RADIUS_KM
             if p[2] >= FREQUENT_VISITS:
                 frequent += 1
                 near_frequent = near_frequent or near
@@ -118,7 +125,7 @@ class CardState:
         if match >= 0:
             places[match][2] += 1
         else:
-            places.append([lat, lon, 1])
+            places.append(_place(lat, lon, 1))
             if len(places) > MAX_PLACES:
                 places.sort(key=lambda p: p[2])
                 del places[0]
@@ -182,10 +189,16 @@ class CardState:
         lats = place_lat if place_lat is not None else []
         lons = place_lon if place_lon is not None else []
         visits = place_visits if place_visits is not None else []
-        st.places = [[float(a), float(b), int(v)] for a, b, v in zip(lats, lons, visits)]
+        st.places = [_place(float(a), float(b), int(v)) for a, b, v in zip(lats, lons, visits)]
         st.max_ts = None if _missing(max_ts) else int(max_ts)
         return st
 
 
+def _place(lat: float, lon: float, visits: int) -> list:
+    """A learnt place: coordinates, visits, then its radians and cosine for distances."""
+    phi = lat * _DEG
+    return [lat, lon, visits, phi, lon * _DEG, math.cos(phi)]
+
+
 def _missing(value) -> bool:
     return value is None or (isinstance(value, float) and math.isnan(value))
