@@ -80,7 +80,7 @@ def with_probability(docs: DataFrame, evenness: float = EVENNESS) -> DataFrame:
     same = F.expr("d.source <=> c.source and d.lang <=> c.lang and d._mix.topic <=> c.topic")
     return marked.alias("d").join(scaled.alias("c"), same).select(
         *[F.col(f"d.`{c}`") for c in docs.columns],
-        F.struct("d._mix.*", (F.col("scale") / F.lit(largest)).alias("probability")).alias("_mix"))
+        F.struct("d._mix.*", (F.col("c.scale") / F.lit(largest)).alias("probability")).alias("_mix"))
 
 
 def drawn(keys: Sequence[Column], probability: Column, seed: int = 0) -> Column:
