@@ -18,11 +18,15 @@ from cardsentry.functions import parse_iso_instant
 
 # Exact decimal used for money totals before they are reported as doubles.
 MONEY = "decimal(38,10)"
+# Larger amounts are summed as doubles.
+MAX_EXACT = 1e15
 
 
 def money_sum(x: Column) -> Column:
-    """Order-independent sum of money, 0 when there are no rows."""
-    return F.coalesce(F.sum(x.cast(MONEY)), F.lit(0).cast(MONEY)).cast("double")
+    """Sum of money, 0 when there are no rows; exact but for amounts no decimal can hold."""
+    fits = F.abs(x) < F.lit(MAX_EXACT)
+    exact = F.sum(F.when(fits, x).cast(MONEY)).cast("double")
+    return F.coalesce(exact, F.lit(0.0)) + F.coalesce(F.sum(F.when(~fits, x)), F.lit(0.0))
 
 
 # --- alarms seen on the alarm topic (decoded, one row per seq) -------------

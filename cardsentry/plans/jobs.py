@@ -20,7 +20,7 @@ from cardsentry.functions import utc_date
 from cardsentry.operators import reports as RP
 from cardsentry.operators import rules as R
 from cardsentry.plans import batch as B
-from cardsentry.session import fresh_work_dir, spread
+from cardsentry.session import fresh_work_dir, prepare_session, spread
 from cardsentry.sources import alarms as AL
 from cardsentry.sources import transactions as TX
 from cardsentry.streaming import jobs as SJ
@@ -37,12 +37,14 @@ def _cores(spark: SparkSession) -> int | None:
         return None
 
 
-def table_path(folder: str, name: str) -> str:
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a table lies; jobs that read it need this package on the workers."""
+    prepare_session(spark)
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(spark, folder, name))
 
 
 def _txn_messages(spark, folder):
@@ -92,11 +94,9 @@ def encode_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction topic replayed as a stream into a raw-record sink, read back."""
     work = fresh_work_dir(spark, "transaction-stream")
-    raw = SS.transaction_stream(spark, table_path(folder, "txn_messages"),
+    raw = SS.transaction_stream(spark, table_path(spark, folder, "txn_messages"),
                                 partitions=_cores(spark))
-    unique = (raw.withWatermark("broker_ts", SJ.DEFAULT_COPY_DELAY)
-              .dropDuplicatesWithinWatermark(["seq"]))
-    q = (unique.writeStream.format("parquet").option("path", f"{work}/records")
+    q = (SS.unique_messages(raw).writeStream.format("parquet").option("path", f"{work}/records")
          .option("checkpointLocation", f"{work}/checkpoint").trigger(**AVAILABLE_NOW).start())
     SJ.await_all([q])
     return spark.read.parquet(f"{work}/records").select("seq", "msg_key", "msg_value", "broker_ts")
@@ -115,7 +115,7 @@ def rejected_alarms(spark: SparkSession, folder: str) -> DataFrame:
 def store_alarms(spark: SparkSession, folder: str) -> DataFrame:
     """The alarm store job over the alarm topic replayed as a stream; history read back."""
     work = fresh_work_dir(spark, "alarm-store")
-    raw = SS.alarm_stream(spark, table_path(folder, "alarm_messages"), partitions=_cores(spark))
+    raw = SS.alarm_stream(spark, table_path(spark, folder, "alarm_messages"), partitions=_cores(spark))
     SJ.await_all(SJ.start_alarm_store(raw, f"{work}/history", f"{work}/rejected",
                                       f"{work}/checkpoints", AVAILABLE_NOW))
     return AL.read_history(spark, f"{work}/history")
@@ -234,7 +234,7 @@ def detect_alarms_incremental(spark: SparkSession, folder: str) -> DataFrame:
         states = out
     if not days:
         return spark.createDataFrame([], S.ALARM_SCHEMA)
-    return spark.read.parquet(f"{work}/alarms").select(*S.ALARM_COLUMNS)
+    return B.read_alarm_table(spark, f"{work}/alarms")
 
 
 def detect_alarms_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,14 +345,14 @@ def flatten_alarms(spark: SparkSession, folder: str) -> DataFrame:
 def _run_detection(spark, folder, start_states=None):
     """Decode the topic once into a staged table, then stream it through the detector."""
     work = fresh_work_dir(spark, "stream-detect")
-    raw = SS.transaction_stream(spark, table_path(folder, "txn_messages"),
+    raw = SS.transaction_stream(spark, table_path(spark, folder, "txn_messages"),
                                 partitions=_cores(spark))
     SJ.await_all([SJ.start_decoder(raw, f"{work}/staged", f"{work}/checkpoints",
                                    AVAILABLE_NOW)])
     SJ.await_all([SJ.start_detection_from_staged(spark, f"{work}/staged", f"{work}/alarms",
                                                  f"{work}/checkpoints", AVAILABLE_NOW,
                                                  start_states)])
-    return spark.read.parquet(f"{work}/alarms")
+    return SJ.read_alarms(spark, f"{work}/alarms")
 
 
 def stream_alarms(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,7 +378,7 @@ def stream_alarms_from_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def _view_job(spark, folder, name, start, table, schema_of):
     work = fresh_work_dir(spark, name)
     read = SS.alarm_stream if table == "alarm_messages" else SS.transaction_stream
-    raw = read(spark, table_path(folder, table), partitions=_cores(spark))
+    raw = read(spark, table_path(spark, folder, table), partitions=_cores(spark))
     q = start(raw, f"{work}/view", f"{work}/checkpoints", trigger=AVAILABLE_NOW)
     SJ.await_all([q])
     return views.read_version(spark, f"{work}/view", schema_of(spark))

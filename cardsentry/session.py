@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
     "spark.ui.enabled": "false",
+    # A repeated key does not make a message unreadable; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -52,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="cardsentry-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
@@ -87,6 +91,12 @@ def ship_package(spark: SparkSession) -> None:
     sc._cardsentry_shipped = True
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session ready for the jobs: package on the workers, lenient repeated JSON keys."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a table read in fewer partitions than the cluster has cores.
 

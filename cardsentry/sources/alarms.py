@@ -125,7 +125,7 @@ def alarm_history(docs: DataFrame, alarm_type: str | None = None) -> DataFrame:
 
 def read_history(spark, path: str, alarm_type: str | None = None) -> DataFrame:
     """Read a written alarm history (Parquet, partitioned by alarm date)."""
-    history = spark.read.parquet(path)
+    history = spark.read.schema(S.DECODED_ALARM_SCHEMA).parquet(path)
     if alarm_type is not None:
         history = history.filter(F.col("alarm_type") == F.lit(alarm_type))
     return history.select(*S.DECODED_ALARM_COLUMNS)

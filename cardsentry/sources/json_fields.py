@@ -17,9 +17,19 @@ _INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 PARSED = "_j"
 
 
+# Follows the text inside an array; any fixed string that no message holds will do.
+_END = "b7e1c2f4-end-of-message"
+
+
 def parse(text: Column) -> Column:
-    """Parse a JSON text into a VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse a JSON text into a VARIANT; null when the text is not one valid JSON value.
+
+    The parser stops after the first value, so the text is put into an array with a
+    mark after it: only if nothing else follows the value is the mark the next element.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = F.try_variant_get(both, "$[1]", "string") == F.lit(_END)
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_object(text: Column, parsed: Column) -> Column:

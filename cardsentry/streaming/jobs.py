@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry import schemas as S
@@ -17,10 +18,11 @@ from cardsentry.operators import reports as RP
 from cardsentry.sources.alarms import classify_alarm_messages
 from cardsentry.sources.transactions import classify_messages
 from cardsentry.streaming import detector, views
+from cardsentry.streaming.sources import staged_rows, unique_messages
 
-# How long a repeated message may trail the original, by broker time, and
-# still be recognised as a copy; bounds the de-duplication state.
-DEFAULT_COPY_DELAY = "10 minutes"
+# Messages replayed from files can repeat a seq, at any distance, so replays remember
+# every seq. Kafka gives each offset once: pass drop_copies=False there and no such
+# state is kept. Nothing is ever dropped for arriving late.
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict, output_mode: str = "append"):
@@ -30,7 +32,8 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict, output_mode: str = "a
 
 def start_detection(messages: DataFrame, alarm_path: str, quarantine_path: str,
                     checkpoint_dir: str, trigger: dict | None = None,
-                    start_states: DataFrame | None = None) -> list[StreamingQuery]:
+                    start_states: DataFrame | None = None,
+                    drop_copies: bool = True) -> list[StreamingQuery]:
     """Decode, score with per-card state and append alarms; quarantine bad messages.
 
     Alarms go to ``alarm_path`` partitioned by alarm date (with a
@@ -38,7 +41,7 @@ def start_detection(messages: DataFrame, alarm_path: str, quarantine_path: str,
     to ``quarantine_path`` with their reason.
     """
     trigger = trigger or {"processingTime": "5 seconds"}
-    alarms = detector.stream_alarms(messages, start_states)
+    alarms = detector.stream_alarms(messages, start_states, drop_copies)
     q_alarms = (_writer(alarms, f"{checkpoint_dir}/alarms", trigger)
                 .format("parquet").partitionBy("alarm_date").option("path", alarm_path).start())
     rejected = (classify_messages(messages).filter(F.col("reason").isNotNull())
@@ -48,29 +51,24 @@ def start_detection(messages: DataFrame, alarm_path: str, quarantine_path: str,
     return [q_alarms, q_rejected]
 
 
-def decoded_alarm_stream(messages: DataFrame, copy_delay: str = DEFAULT_COPY_DELAY) -> DataFrame:
-    """Readable alarms of a raw alarm stream, each seq once (copies within the delay dropped)."""
-    decoded = classify_alarm_messages(messages).filter("valid")
-    return (decoded.withWatermark("broker_ts", copy_delay)
-            .dropDuplicatesWithinWatermark(["seq"])
-            .select(*S.DECODED_ALARM_COLUMNS))
+def decoded_alarm_stream(messages: DataFrame, drop_copies: bool = True) -> DataFrame:
+    """Readable alarms of a raw alarm stream, each seq once."""
+    decoded = classify_alarm_messages(unique_messages(messages, drop_copies)).filter("valid")
+    return decoded.select(*S.DECODED_ALARM_COLUMNS)
 
 
-def decoded_transaction_stream(messages: DataFrame,
-                               copy_delay: str = DEFAULT_COPY_DELAY) -> DataFrame:
+def decoded_transaction_stream(messages: DataFrame, drop_copies: bool = True) -> DataFrame:
     """Valid transactions of a raw transaction stream, each seq once."""
-    valid = classify_messages(messages).filter(F.col("reason").isNull())
-    return (valid.withWatermark("broker_ts", copy_delay)
-            .dropDuplicatesWithinWatermark(["seq"])
-            .select(*S.TRANSACTION_COLUMNS))
+    valid = classify_messages(unique_messages(messages, drop_copies)).filter(F.col("reason").isNull())
+    return valid.select(*S.TRANSACTION_COLUMNS)
 
 
 def start_alarm_store(messages: DataFrame, history_path: str, quarantine_path: str,
                       checkpoint_dir: str, trigger: dict | None = None,
-                      copy_delay: str = DEFAULT_COPY_DELAY) -> list[StreamingQuery]:
+                      drop_copies: bool = True) -> list[StreamingQuery]:
     """Append every readable alarm to the history (by alarm date); skip the rest to quarantine."""
     trigger = trigger or {"processingTime": "5 seconds"}
-    alarms = decoded_alarm_stream(messages, copy_delay)
+    alarms = decoded_alarm_stream(messages, drop_copies)
     q_store = (_writer(alarms, f"{checkpoint_dir}/history", trigger)
                .format("parquet").partitionBy("alarm_date").option("path", history_path).start())
     rejected = classify_alarm_messages(messages).filter(~F.col("valid")).select("seq", "msg_value")
@@ -88,18 +86,18 @@ def _complete_view(agg: DataFrame, path: str, checkpoint: str, trigger: dict) ->
 
 def start_alarm_metrics(messages: DataFrame, path: str, checkpoint_dir: str,
                         trigger: dict | None = None,
-                        copy_delay: str = DEFAULT_COPY_DELAY) -> StreamingQuery:
+                        drop_copies: bool = True) -> StreamingQuery:
     """Keep alarm total, money at risk and largest |z| current as alarms arrive."""
-    alarms = decoded_alarm_stream(messages, copy_delay)
+    alarms = decoded_alarm_stream(messages, drop_copies)
     return _complete_view(RP.alarm_metrics(alarms), path, f"{checkpoint_dir}/alarm-metrics",
                           trigger or {"processingTime": "5 seconds"})
 
 
 def start_alarms_by_type(messages: DataFrame, path: str, checkpoint_dir: str,
                          trigger: dict | None = None,
-                         copy_delay: str = DEFAULT_COPY_DELAY) -> StreamingQuery:
+                         drop_copies: bool = True) -> StreamingQuery:
     """Keep the alarm count per type (missing type as UNKNOWN) current."""
-    alarms = decoded_alarm_stream(messages, copy_delay)
+    alarms = decoded_alarm_stream(messages, drop_copies)
     return _complete_view(RP.alarms_by_type(alarms), path, f"{checkpoint_dir}/alarms-by-type",
                           trigger or {"processingTime": "5 seconds"})
 
@@ -146,9 +144,9 @@ def transaction_metrics(txns: DataFrame) -> DataFrame:
 
 def start_transaction_metrics(messages: DataFrame, path: str, checkpoint_dir: str,
                               trigger: dict | None = None,
-                              copy_delay: str = DEFAULT_COPY_DELAY) -> StreamingQuery:
+                              drop_copies: bool = True) -> StreamingQuery:
     """Keep the transaction monitor current as messages arrive."""
-    txns = decoded_transaction_stream(messages, copy_delay)
+    txns = decoded_transaction_stream(messages, drop_copies)
     return _complete_view(transaction_metrics(txns), path, f"{checkpoint_dir}/txn-metrics",
                           trigger or {"processingTime": "5 seconds"})
 
@@ -182,12 +180,11 @@ def start_latest_alarms(messages: DataFrame, path: str, checkpoint_dir: str, n:
     """Keep the ``n`` latest alarms of each type current (top-k of old top-k and new batch)."""
     spark = messages.sparkSession
     schema = spark.createDataFrame([], LATEST_ALARMS_SCHEMA).schema
-    decoded = classify_alarm_messages(messages).filter("valid").select("seq", "alarm_type",
-                                                                        "card_id", "ts")
+    # Views name a missing type UNKNOWN, so new alarms do too before copies are dropped.
+    decoded = classify_alarm_messages(messages).filter("valid").select(
+        "seq", F.coalesce("alarm_type", F.lit("UNKNOWN")).alias("alarm_type"), "card_id", "ts")
 
     def rank(batch: DataFrame, previous: DataFrame) -> DataFrame:
-        # A missing type and UNKNOWN form one group, so the previous view's
-        # UNKNOWN rows merge with new untyped alarms as they should.
         prev = previous.select("seq", "alarm_type", "card_id", "ts")
         return RP.latest_alarms_per_type(batch.unionByName(prev).distinct(), n)
 
@@ -220,7 +217,9 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 
 def read_alarms(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """Alarms written by a detection job; no rows if it has raised none."""
+    written = S.ALARM_SCHEMA.fields + [T.StructField("lateness_seconds", T.DoubleType())]
+    return spark.read.schema(T.StructType(written)).parquet(path)
 
 
 # Columns of the staged (decoded) message table written by the decoder.
@@ -229,50 +228,36 @@ STAGED_COLUMNS = ["seq", "msg_value", "reason", "broker_ts", "card_id", "user_id
 
 
 def start_decoder(messages: DataFrame, staged_path: str, checkpoint_dir: str,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, drop_copies: bool = True) -> StreamingQuery:
     """Parse each raw transaction message once and append it to a staged table.
 
-    Every micro-batch is written in one pass under ``batch=<id>/attempt=<uuid>``,
-    partitioned by ``outcome`` (valid or rejected); valid rows keep their typed
-    columns and rejected rows their raw text and reason. Nothing is ever
-    overwritten, so a replayed batch only adds copies, which readers drop by seq.
-    Downstream streams read ``outcome=valid`` instead of parsing again.
+    The table is partitioned by ``outcome``: valid rows keep their typed columns,
+    rejected rows their raw text and reason. The streaming file sink makes a
+    micro-batch visible as a whole, so a detector may read the table meanwhile.
     """
-    import uuid
-
     from cardsentry.plans.batch import REJECTED, VALID
 
     valid = F.col("reason").isNull()
-    staged = classify_messages(messages).select(
+    staged = classify_messages(unique_messages(messages, drop_copies)).select(
         F.when(valid, F.lit(VALID)).otherwise(F.lit(REJECTED)).alias("outcome"),
         "seq", F.when(~valid, F.col("msg_value")).alias("msg_value"),
         *[c for c in STAGED_COLUMNS if c not in ("seq", "msg_value")])
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        target = f"{staged_path}/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        batch.write.partitionBy("outcome").parquet(target)
-
     return (_writer(staged, f"{checkpoint_dir}/decoder", trigger or {"processingTime": "5 seconds"})
-            .foreachBatch(publish).start())
+            .format("parquet").partitionBy("outcome").option("path", staged_path).start())
 
 
 def staged_stream(spark: SparkSession, staged_path: str) -> DataFrame:
     """The valid rows of a staged table as a stream, in the order they were staged."""
     from cardsentry.plans.batch import VALID
 
-    schema = spark.createDataFrame([], (
-        "seq bigint, msg_value string, reason string, broker_ts timestamp, card_id string, "
-        "user_id string, lat double, lon double, amount double, card_limit double, "
-        "ts timestamp, is_anomaly boolean, anomaly_type string")).schema
-    return (spark.readStream.schema(schema)
-            .parquet(f"{staged_path}/batch=*/attempt=*/outcome={VALID}"))
+    return staged_rows(spark, staged_path).filter(F.col("outcome") == VALID)
 
 
 def read_quarantine(spark: SparkSession, staged_path: str) -> DataFrame:
     """Rejected messages of a staged table, one row per seq."""
     from cardsentry.plans.batch import REJECTED
 
-    return (spark.read.parquet(f"{staged_path}/batch=*/attempt=*/outcome={REJECTED}")
+    return (spark.read.parquet(staged_path).filter(F.col("outcome") == REJECTED)
             .select("seq", "msg_value", "reason").distinct())
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardsentry import schemas as S
 
 # Topic partitions are folded into the arrival position as its low bits.
-_PARTITION_BITS = 10
+_PARTITION_BITS = 20
 
 
 def _file_stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None,
@@ -72,6 +72,24 @@ def kafka_topic(spark: SparkSession, bootstrap_servers: str, topics: str,
     )
 
 
+def unique_messages(messages: DataFrame, drop_copies: bool = True) -> DataFrame:
+    """A raw stream with each seq once, whatever order and distance copies come in."""
+    return messages.dropDuplicates(["seq"]) if drop_copies else messages
+
+
+STAGED_SCHEMA = ("seq bigint, msg_value string, reason string, broker_ts timestamp, card_id string, "
+                 "user_id string, lat double, lon double, amount double, card_limit double, "
+                 "ts timestamp, is_anomaly boolean, anomaly_type string, outcome string")
+
+
+def staged_rows(spark: SparkSession, path: str) -> DataFrame:
+    """A decoder's staged table as a stream; the decoder need not have written yet."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return spark.readStream.schema(STAGED_SCHEMA).parquet(path)
+
+
 def transaction_stream(spark: SparkSession, path: str | None = None, *,
                        bootstrap_servers: str | None = None,
                        topic: str = S.TRANSACTION_TOPIC, starting_offsets: str = "latest",
