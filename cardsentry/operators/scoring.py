@@ -46,9 +46,9 @@ def normalize_transactions(txns: DataFrame) -> DataFrame:
     """Flat transactions (lat/lon columns) to the scoring layout, one row per seq.
 
     Missing amounts and limits count as 0 and event times become epoch
-    microseconds (``ts_us``). Rows with equal seq are identical copies, so a
-    plain ``distinct`` removes them: it hash-aggregates map-side first, so a
-    heavily repeated row never crosses the network in bulk.
+    microseconds (``ts_us``). Rows with equal seq are identical copies and have the
+    same card, so they are removed after the shuffle by card that the rules need
+    anyway.
     """
     return txns.select(
         "seq", "card_id", "user_id", "lat", "lon",
@@ -56,7 +56,7 @@ def normalize_transactions(txns: DataFrame) -> DataFrame:
         F.coalesce("card_limit", F.lit(0.0)).alias("card_limit"),
         F.unix_micros("ts").alias("ts_us"),
         "is_anomaly", "anomaly_type",
-    ).distinct()
+    ).repartition("card_id").distinct()
 
 
 def with_history(txns: DataFrame, order: tuple[str, ...] = ORDER,

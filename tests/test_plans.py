@@ -24,7 +24,7 @@ def tables(spark, data_root):
 def test_all_rules_share_one_card_exchange(tables):
     text = plan(R.all_alarms(tables["card_txns"]))
     assert text.count("Exchange hashpartitioning(card_id") == 1
-    assert text.count("Exchange") == 2
+    assert text.count("Exchange") == 1
     assert "MapInPandas" in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "Union" not in text
