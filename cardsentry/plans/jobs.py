@@ -206,6 +206,14 @@ def card_rule_state(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*CARD_RULE_STATE_COLUMNS)
 
 
+def card_rule_state_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's complete state, learnt places included, from which detection can resume."""
+    path = f"{fresh_work_dir(spark, 'card-state')}/states"
+    B.write_card_states(_card_txns(spark, folder), path)
+    return spark.read.schema(S.CARD_STATE_SCHEMA).parquet(path).select(
+        *[c for c in CARD_RULE_STATE_COLUMNS if c != "place_count"], F.col("max_ts").alias("latest_ts"), "places")
+
+
 def backfill_alarms_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Alarms on the raw messages when each card's archive history comes first."""
     decoded = TX.decode_transactions(_txn_messages(spark, folder))
@@ -375,6 +383,16 @@ def stream_alarms_from_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return _run_detection(spark, folder, start_states=states).select(*S.ALARM_COLUMNS)
 
 
+def detect_publish_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The live system end to end: transactions scored as they arrive, alarms published to
+    a topic and stored from there; the history read back."""
+    work = fresh_work_dir(spark, "live-detection")
+    raw = SS.transaction_stream(spark, table_path(spark, folder, "txn_messages"), partitions=_cores(spark))
+    SJ.finish(SJ.start_live_detection(raw, work, {"processingTime": "0 seconds"}))
+    return AL.read_history(spark, f"{work}/history").select(
+        "alarm_type", "card_id", "event_time", "ts", "alarm_date", *S.DETAIL_NAMES)
+
+
 def _view_job(spark, folder, name, start, table, schema_of):
     work = fresh_work_dir(spark, name)
     read = SS.alarm_stream if table == "alarm_messages" else SS.transaction_stream

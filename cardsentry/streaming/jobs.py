@@ -18,7 +18,7 @@ from cardsentry.operators import reports as RP
 from cardsentry.sources.alarms import classify_alarm_messages
 from cardsentry.sources.transactions import classify_messages
 from cardsentry.streaming import detector, views
-from cardsentry.streaming.sources import staged_rows, unique_messages
+from cardsentry.streaming.sources import growing_table, staged_rows, unique_messages
 
 # Messages replayed from files can repeat a seq, at any distance, so replays remember
 # every seq. Kafka gives each offset once: pass drop_copies=False there and no such
@@ -261,14 +261,49 @@ def read_quarantine(spark: SparkSession, staged_path: str) -> DataFrame:
             .select("seq", "msg_value", "reason").distinct())
 
 
-def start_detection_from_staged(spark: SparkSession, staged_path: str, alarm_path: str,
-                                checkpoint_dir: str, trigger: dict | None = None,
-                                start_states: DataFrame | None = None) -> StreamingQuery:
-    """Score the staged valid transactions with per-card state; append alarms by date."""
+def staged_alarms(spark: SparkSession, staged_path: str,
+                  start_states: DataFrame | None = None) -> DataFrame:
+    """Alarms on the staged valid transactions, scored with per-card state, as a stream."""
     rows = detector.RS.transactions_input(
         staged_stream(spark, staged_path).withColumn("ts_us", F.unix_micros("ts")))
     if start_states is not None:
         rows = rows.unionByName(detector.RS.states_input(start_states))
-    alarms = detector.detect(rows)
+    return detector.detect(rows)
+
+
+def start_detection_from_staged(spark: SparkSession, staged_path: str, alarm_path: str,
+                                checkpoint_dir: str, trigger: dict | None = None,
+                                start_states: DataFrame | None = None) -> StreamingQuery:
+    """Score the staged valid transactions and append the alarms by date."""
+    alarms = staged_alarms(spark, staged_path, start_states)
     return (_writer(alarms, f"{checkpoint_dir}/alarms", trigger or {"processingTime": "5 seconds"})
             .format("parquet").partitionBy("alarm_date").option("path", alarm_path).start())
+
+
+def start_live_detection(messages: DataFrame, work: str, trigger: dict | None = None,
+                         drop_copies: bool = True) -> list[StreamingQuery]:
+    """The whole live system under the folder ``work``, as three queries side by side.
+
+    The decoder stages transactions (``staged``, rejected ones included), the detector
+    publishes its alarms to a topic folder (``topic``), and the store appends what it
+    reads from there to the history (``history``). Each resumes where it stopped when
+    started again with the same folder.
+    """
+    spark = messages.sparkSession
+    decoder = start_decoder(messages, f"{work}/staged", f"{work}/checkpoints", trigger, drop_copies)
+    publisher = start_alarm_publisher(staged_alarms(spark, f"{work}/staged"), f"{work}/checkpoints",
+                                      path=f"{work}/topic", trigger=trigger)
+    # A transaction can raise several alarms of one seq, and the topic folder holds each once.
+    topic = growing_table(spark, f"{work}/topic", S.ALARM_MESSAGE_SCHEMA)
+    return [decoder, publisher, *start_alarm_store(topic, f"{work}/history", f"{work}/unreadable",
+                                                   f"{work}/checkpoints/store", trigger, drop_copies=False)]
+
+
+def finish(queries: list[StreamingQuery]) -> None:
+    """Let each query, in order, take up all that is there, then stop them all."""
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()

@@ -82,12 +82,16 @@ STAGED_SCHEMA = ("seq bigint, msg_value string, reason string, broker_ts timesta
                  "ts timestamp, is_anomaly boolean, anomaly_type string, outcome string")
 
 
-def staged_rows(spark: SparkSession, path: str) -> DataFrame:
-    """A decoder's staged table as a stream; the decoder need not have written yet."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
+def growing_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Another stream's Parquet sink as a stream; that stream need not have written yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
-    return spark.readStream.schema(STAGED_SCHEMA).parquet(path)
+    return spark.readStream.schema(schema).parquet(path)
+
+
+def staged_rows(spark: SparkSession, path: str) -> DataFrame:
+    """A decoder's staged table as a stream."""
+    return growing_table(spark, path, STAGED_SCHEMA)
 
 
 def transaction_stream(spark: SparkSession, path: str | None = None, *,
