@@ -30,7 +30,6 @@ MAX_PLACES = 10
 
 EARTH_RADIUS_KM = 6371.0
 _DEG = math.pi / 180.0
-_BURST_WINDOW_US = int(BURST_WINDOW_SECONDS * 1_000_000)
 
 
 def haversine_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
@@ -72,9 +71,12 @@ class CardState:
     """What one card remembers: amounts, burst buffer, last point and places."""
 
     __slots__ = ("amounts", "times", "last_seq", "last_ts", "last_lat", "last_lon",
-                 "places", "max_ts")
+                 "places", "max_ts", "burst_window_us", "place_radius_km")
 
-    def __init__(self) -> None:
+    def __init__(self, burst_window_seconds: float = BURST_WINDOW_SECONDS,
+                 place_radius_km: float = PLACE_RADIUS_KM) -> None:
+        self.burst_window_us = int(burst_window_seconds * 1_000_000)
+        self.place_radius_km = place_radius_km
         self.amounts: list[float] = []
         self.times: list[int] = []
         self.last_seq: int | None = None
@@ -87,24 +89,27 @@ class CardState:
     def burst(self, ts_us: int) -> int:
         """Burst rule: buffer size after adding this time; empties after an alarm.
 
-        Entries more than 10 s before this time are dropped first; the
+        Entries further back than the burst window are dropped first; the
         difference is signed, so entries later than a late row stay.
         """
-        kept = [e for e in self.times if ts_us - e <= _BURST_WINDOW_US]
+        window = self.burst_window_us
+        kept = [e for e in self.times if ts_us - e <= window]
         kept.append(ts_us)
         count = len(kept)
         self.times = [] if count > BURST_MAX_TRANSACTIONS else kept
         return count
 
-    def visit(self, lat: float, lon: float) -> tuple[int, bool]:
+    def visit(self, lat: float, lon: float, origin=None) -> tuple[int, bool]:
         """Place rule: score against frequent places, then learn the point.
 
         Returns the number of frequent places when scored and whether the
         point was farther than the radius from all of them. Each place keeps
         its radians and cosine, so a row costs one cosine plus the haversine
-        terms per place, computed exactly as :func:`haversine_km` does.
+        terms per place, computed exactly as :func:`haversine_km` does. A place
+        learnt from this point remembers ``origin``.
         """
         places = self.places
+        radius = self.place_radius_km
         phi1 = lat * _DEG
         lam1 = lon * _DEG
         cos1 = math.cos(phi1)
@@ -115,7 +120,7 @@ class CardState:
             s_lat = math.sin((p[3] - phi1) / 2)
             s_lon = math.sin((p[4] - lam1) / 2)
             root = math.sqrt(s_lat * s_lat + cos1 * p[5] * s_lon * s_lon)
-            near = 2.0 * math.asin(1.0 if root > 1.0 else root) * EARTH_RADIUS_KM <= PLACE_RADIUS_KM
+            near = 2.0 * math.asin(1.0 if root > 1.0 else root) * EARTH_RADIUS_KM <= radius
             if p[2] >= FREQUENT_VISITS:
                 frequent += 1
                 near_frequent = near_frequent or near
@@ -125,12 +130,16 @@ class CardState:
         if match >= 0:
             places[match][2] += 1
         else:
-            places.append(_place(lat, lon, 1))
+            places.append(_place(lat, lon, 1, origin))
             if len(places) > MAX_PLACES:
                 places.sort(key=lambda p: p[2])
                 del places[0]
         return frequent, alarm
 
+    def frequent_origins(self) -> list:
+        """The origins of the places that are frequent now, in list order."""
+        return [p[6] for p in self.places if p[2] >= FREQUENT_VISITS]
+
     def zscore(self, amount: float) -> tuple[int, float | None, float | None, float | None]:
         """Amount rule: history size, mean, deviation and z before adding the amount."""
         n, mean, std = history_stats(self.amounts)
@@ -194,10 +203,10 @@ class CardState:
         return st
 
 
-def _place(lat: float, lon: float, visits: int) -> list:
-    """A learnt place: coordinates, visits, then its radians and cosine for distances."""
+def _place(lat: float, lon: float, visits: int, origin=None) -> list:
+    """A learnt place: coordinates, visits, its radians and cosine for distances, its origin."""
     phi = lat * _DEG
-    return [lat, lon, visits, phi, lon * _DEG, math.cos(phi)]
+    return [lat, lon, visits, phi, lon * _DEG, math.cos(phi), origin]
 
 
 def _missing(value) -> bool:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardsentry.operators.card_state import CardState
+from cardsentry.operators.card_state import BURST_MAX_TRANSACTIONS, CardState
 
 FOLD_ROW_FIELDS = [
     T.StructField("recent_count", T.IntegerType()),
@@ -59,7 +59,7 @@ def _fold_rows(batches):
                 state = CardState()
             recent[i] = state.burst(int(ts[i]))
             frequent[i], place_alarm[i] = state.visit(float(lat[i]), float(lon[i]))
-        yield pdf.assign(recent_count=recent, burst_alarm=recent > 4,
+        yield pdf.assign(recent_count=recent, burst_alarm=recent > BURST_MAX_TRANSACTIONS,
                          frequent_count=frequent, place_alarm=place_alarm)
 
 
@@ -79,7 +79,7 @@ def _burst_rows(batches):
                 key = k
                 state = CardState()
             recent[i] = state.burst(int(ts[i]))
-        yield pdf.assign(recent_count=recent, burst_alarm=recent > 4)
+        yield pdf.assign(recent_count=recent, burst_alarm=recent > BURST_MAX_TRANSACTIONS)
 
 
 def burst_rows(segmented: DataFrame) -> DataFrame:

@@ -42,20 +42,20 @@ def normalize_card_txns(card_txns: DataFrame) -> DataFrame:
     )
 
 
-def normalize_transactions(txns: DataFrame) -> DataFrame:
+def normalize_transactions(txns: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat transactions (lat/lon columns) to the scoring layout, one row per seq.
 
     Missing amounts and limits count as 0 and event times become epoch
     microseconds (``ts_us``). Rows with equal seq are identical copies and have the
     same card, so they are removed after the shuffle by card that the rules need
-    anyway.
+    anyway. ``keep`` names further columns to carry.
     """
     return txns.select(
         "seq", "card_id", "user_id", "lat", "lon",
         F.coalesce("amount", F.lit(0.0)).alias("amount"),
         F.coalesce("card_limit", F.lit(0.0)).alias("card_limit"),
         F.unix_micros("ts").alias("ts_us"),
-        "is_anomaly", "anomaly_type",
+        "is_anomaly", "anomaly_type", *keep,
     ).repartition("card_id").distinct()
 
 
@@ -180,10 +180,13 @@ def limit_hit() -> Column:
     })
 
 
+def zscore_fires(threshold: float = K.ZSCORE_THRESHOLD) -> Column:
+    return F.coalesce((F.col("n") >= K.ZSCORE_MIN_HISTORY) & (F.col("prev_std") > 0)
+                      & (F.abs(F.col("z")) > threshold), F.lit(False))
+
+
 def zscore_hit() -> Column:
-    cond = ((F.col("n") >= K.ZSCORE_MIN_HISTORY) & (F.col("prev_std") > 0)
-            & (F.abs(F.col("z")) > K.ZSCORE_THRESHOLD))
-    return alarm_envelope(cond, S.AMOUNT_ZSCORE, {
+    return alarm_envelope(zscore_fires(), S.AMOUNT_ZSCORE, {
         "amount": round2(F.col("amount")),
         "window_mean": round2(F.col("prev_mean")),
         "window_std": round2(F.col("prev_std")),
@@ -199,9 +202,12 @@ def burst_hit() -> Column:
     })
 
 
+def travel_fires(max_speed_kmh: float = K.MAX_SPEED_KMH) -> Column:
+    return F.coalesce(F.col("speed_kmh") > max_speed_kmh, F.lit(False))
+
+
 def travel_hit() -> Column:
-    fast = F.coalesce(F.col("speed_kmh") > K.MAX_SPEED_KMH, F.lit(False))
-    return alarm_envelope(fast, S.IMPOSSIBLE_TRAVEL, {
+    return alarm_envelope(travel_fires(), S.IMPOSSIBLE_TRAVEL, {
         "speed_kmh": round2(F.col("speed_kmh")),
         "prev_lat": F.col("prev_lat"),
         "prev_lon": F.col("prev_lon"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cardsentry import schemas as S
 from cardsentry.functions import utc_date
+from cardsentry.operators import evidence, traffic, tuning
 from cardsentry.operators import reports as RP
 from cardsentry.operators import rules as R
 from cardsentry.plans import batch as B
@@ -102,6 +103,13 @@ def transaction_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/records").select("seq", "msg_key", "msg_value", "broker_ts")
 
 
+def traffic_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Amounts and places of the incoming transactions per source label, region by region."""
+    path = f"{fresh_work_dir(spark, 'traffic')}/transactions"
+    decode_transactions(spark, folder).select("anomaly_type", "lat", "lon", "card_id", "amount").write.parquet(path)
+    return traffic.traffic_distribution(spark.read.parquet(path))
+
+
 # --- alarm topic and history ----------------------------------------------------
 
 def decode_alarms(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +129,12 @@ def store_alarms(spark: SparkSession, folder: str) -> DataFrame:
     return AL.read_history(spark, f"{work}/history")
 
 
+def consolidate_alarm_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported alarm store and the alarm topic merged into one history, each alarm once."""
+    path = f"{fresh_work_dir(spark, 'merged-history')}/history"
+    return B.consolidate_history(spark, _alarm_docs(spark, folder), _decoded_alarms(spark, folder), path)
+
+
 def encode_alarms(spark: SparkSession, folder: str) -> DataFrame:
     """Archive alarms as unkeyed topic messages, written to a topic folder and read back."""
     path = f"{fresh_work_dir(spark, 'topic')}/alarms"
@@ -195,6 +209,16 @@ def label_alarm_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return R.label_alarm_agreement(_card_txns(spark, folder))
 
 
+def tune_rule_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarms, precision and recall of each rule with other thresholds, by the source's labels."""
+    return tuning.tune_thresholds(_card_txns(spark, folder))
+
+
+def alarm_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions that each archive alarm rests on."""
+    return evidence.alarm_evidence(_card_txns(spark, folder))
+
+
 CARD_RULE_STATE_COLUMNS = ["card_id", "amount_history", "recent_times", "last_seq", "last_ts",
                            "last_lat", "last_lon", "place_count"]
 

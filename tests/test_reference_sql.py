@@ -7,8 +7,10 @@ from compare import assert_same_rows, duck_connection, duck_rows, spark_rows
 from conftest import folder
 
 from cardsentry.operators import fold_sql as FS
+from cardsentry.operators import history_sql as HS
 from cardsentry.operators import reports_sql as RS
 from cardsentry.operators import rules_sql as RQ
+from cardsentry.operators import traffic_sql as TQ
 from cardsentry.plans import jobs
 from cardsentry.plans import jobs_sql as JS
 from cardsentry.sources import alarms_sql as AS
@@ -74,6 +76,8 @@ CASES = [
     ("backfill_alarms_batch", jobs.backfill_alarms_batch, FS.BACKFILL_ALARMS_SQL, ()),
     ("stream_alarms_from_backfill", jobs.stream_alarms_from_backfill,
      FS.BACKFILL_ALARMS_SQL, ()),
+    ("traffic_distribution", jobs.traffic_distribution, TQ.TRAFFIC_DISTRIBUTION_SQL, ()),
+    ("consolidate_alarm_history", jobs.consolidate_alarm_history, HS.MERGED_HISTORY_SQL, ()),
 ]
 
 
