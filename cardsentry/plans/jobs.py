@@ -276,6 +276,15 @@ def detect_alarms_batch(spark: SparkSession, folder: str) -> DataFrame:
                                  f"{work}/rejected", f"{work}/staged")
 
 
+def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """How the alarms of batch detection change once amounts sent as text are repaired."""
+    work = fresh_work_dir(spark, "replay-quarantine")
+    messages = _txn_messages(spark, folder)
+    B.detect_alarms_batch(spark, messages, f"{work}/alarms", f"{work}/rejected", f"{work}/staged")
+    return B.replay_quarantine(spark, messages, f"{work}/alarms", f"{work}/corrected-alarms",
+                               f"{work}/changes", f"{work}/repaired")
+
+
 # --- reports over the alarm topic ------------------------------------------------
 
 def money_at_risk(spark: SparkSession, folder: str) -> DataFrame:

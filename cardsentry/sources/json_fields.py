@@ -101,6 +101,16 @@ def double_at(name: str, path: str) -> Column:
     return F.when(is_number(name), F.try_variant_get(F.col(PARSED), path, "double"))
 
 
+def is_spelled_number(name: str, path: str) -> Column:
+    """True for a string that is a JSON number from end to end, such as "12.5"."""
+    return F.coalesce(string_at(name, path).rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), F.lit(False))
+
+
+def spelled_double_at(name: str, path: str) -> Column:
+    """The number that the string at ``path`` spells, or null when it spells none."""
+    return F.when(is_spelled_number(name, path), string_at(name, path).cast("double"))
+
+
 def int_at(name: str, path: str) -> Column:
     """The integer at ``path`` as an int, or null when absent, not an integer or too large."""
     return F.when(is_integer(name), F.try_variant_get(F.col(PARSED), path, "int"))

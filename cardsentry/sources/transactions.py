@@ -35,11 +35,22 @@ def _optional_ok(name: str, check) -> Column:
     return J.absent_or_null(name) | check(name)
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def _amount_reader(repair: bool):
+    """How amounts are checked and read: numbers only, or also strings that spell one."""
+    if not repair:
+        return J.is_number, J.double_at
+    return (lambda name: J.is_number(name) | J.is_spelled_number(name, _PATHS[name]),
+            lambda name, path: F.coalesce(J.double_at(name, path), J.spelled_double_at(name, path)))
+
+
+def classify_messages(messages: DataFrame, repair_amounts: bool = False) -> DataFrame:
     """Every raw message with its typed fields and its rejection reason (null if valid).
 
-    Keeps ``seq``, ``msg_value`` and ``broker_ts``; does not de-duplicate.
+    Keeps ``seq``, ``msg_value`` and ``broker_ts``; does not de-duplicate. With
+    ``repair_amounts``, amounts and limits sent as text count as the numbers they spell,
+    and the column ``repaired`` tells the messages that are valid only thanks to that.
     """
+    is_amount, amount_at = _amount_reader(repair_amounts)
     text = F.col("msg_value")
     parsed = messages.select("seq", "msg_value", "broker_ts", J.parse(text).alias(J.PARSED))
     typed = J.with_types(parsed, _PATHS)
@@ -48,7 +59,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         J.is_object(text, F.col(J.PARSED)).alias("_object"),
         J.is_string("card_id").alias("_card_ok"),
         (J.is_json_object("location") & J.is_number("lat") & J.is_number("lon")).alias("_loc_ok"),
-        (_optional_ok("amount", J.is_number) & _optional_ok("limit", J.is_number)
+        (_optional_ok("amount", is_amount) & _optional_ok("limit", is_amount)
          & _optional_ok("is_anomaly", J.is_boolean) & _optional_ok("anomaly_type", J.is_string)
          & _optional_ok("user_id", J.is_string)).alias("_fields_ok"),
         J.string_at("timestamp", "$.timestamp").alias("_ts_text"),
@@ -56,11 +67,12 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         J.string_at("user_id", "$.user_id").alias("user_id"),
         J.double_at("lat", "$.location.lat").alias("lat"),
         J.double_at("lon", "$.location.lon").alias("lon"),
-        F.coalesce(J.double_at("amount", "$.amount"), F.lit(0.0)).alias("amount"),
-        F.coalesce(J.double_at("limit", "$.limit"), F.lit(0.0)).alias("card_limit"),
+        F.coalesce(amount_at("amount", "$.amount"), F.lit(0.0)).alias("amount"),
+        F.coalesce(amount_at("limit", "$.limit"), F.lit(0.0)).alias("card_limit"),
         F.coalesce(J.boolean_at("is_anomaly", "$.is_anomaly"), F.lit(False)).alias("is_anomaly"),
         F.coalesce(J.string_at("anomaly_type", "$.anomaly_type"),
                    F.lit("NONE")).alias("anomaly_type"),
+        (J.is_string("amount") | J.is_string("limit")).alias("_spelled"),
     )
     stamped = values.withColumn("ts", parse_iso_instant(F.col("_ts_text")))
     reason = (F.when(~F.col("_object"), F.lit(NOT_OBJECT))
@@ -68,9 +80,10 @@ def classify_messages(messages: DataFrame) -> DataFrame:
               .when(F.col("ts").isNull(), F.lit(BAD_TIMESTAMP))
               .when(~F.col("_loc_ok"), F.lit(BAD_LOCATION))
               .when(~F.col("_fields_ok"), F.lit(BAD_FIELD)))
+    repaired = [(reason.isNull() & F.col("_spelled")).alias("repaired")] if repair_amounts else []
     return J.materialize(stamped.select(
         "seq", "msg_value", "broker_ts", reason.alias("reason"), "card_id", "user_id", "lat",
-        "lon", "amount", "card_limit", "ts", "is_anomaly", "anomaly_type"))
+        "lon", "amount", "card_limit", "ts", "is_anomaly", "anomaly_type", *repaired))
 
 
 def decode_transactions(messages: DataFrame) -> DataFrame:
