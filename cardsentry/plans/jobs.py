@@ -24,6 +24,7 @@ from cardsentry.plans import batch as B
 from cardsentry.session import fresh_work_dir, prepare_session, spread
 from cardsentry.sources import alarms as AL
 from cardsentry.sources import transactions as TX
+from cardsentry.streaming import dashboard
 from cardsentry.streaming import jobs as SJ
 from cardsentry.streaming import sources as SS
 from cardsentry.streaming import views
@@ -511,3 +512,13 @@ def dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
     for p in panels[1:]:
         out = out.unionByName(p)
     return out
+
+
+def live_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every panel of the running dashboard once it has read all of both topics."""
+    work = fresh_work_dir(spark, "dashboard")
+    txns = SS.transaction_stream(spark, table_path(spark, folder, "txn_messages"), partitions=_cores(spark))
+    alarms = SS.alarm_stream(spark, table_path(spark, folder, "alarm_messages"), partitions=_cores(spark))
+    SJ.await_all(dashboard.start_dashboard(txns, alarms, table_path(spark, folder, "alarm_docs"), work,
+                                           AVAILABLE_NOW, AVAILABLE_NOW))
+    return dashboard.read_panels(spark, work)
