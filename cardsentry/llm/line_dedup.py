@@ -4,7 +4,7 @@ Each line is normalised (lower case, single spaces) and hashed. Lines with equal
 digests are one passage wherever they stand; its first occurrence, by document id
 and then by place, is kept and the others are marked with their offsets in the
 original text. Short repeated lines are common in clean text, so a run of adjacent
-repeated lines only counts from ``MIN_WORDS`` words on.
+repeated lines, empty ones between them aside, only counts from ``MIN_WORDS`` words on.
 
 Null and empty texts have no lines. Equal rows are one document. Other columns are
 ignored by ``repeated_lines`` and kept by ``remove_lines``.
@@ -22,16 +22,17 @@ from pyspark.sql import functions as F
 from cardsentry.llm.common import stored
 
 MIN_WORDS = 50
-_COLUMNS = ["doc_id", "text_key", "line", "start", "end", "n_words", "digest"]
+_COLUMNS = ["doc_id", "text_key", "line", "nth", "start", "end", "n_words", "digest"]
 
 
-def text_lines(text: str | None) -> Iterator[tuple[int, int, int, int, bytes]]:
-    """Number, start, end, words and digest of each line with a word."""
-    start = 0
+def text_lines(text: str | None) -> Iterator[tuple[int, int, int, int, int, bytes]]:
+    """Number among all lines and among those with a word, start, end, words and digest of each of the latter."""
+    start = nth = 0
     for number, line in enumerate((text or "").split("\n")):
         if words := line.lower().split():
             digest = blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()
-            yield number, start, start + len(line), len(words), digest
+            yield number, nth, start, start + len(line), len(words), digest
+            nth += 1
         start += len(line) + 1
 
 
@@ -44,7 +45,7 @@ def hash_lines(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame([(doc, key, *line) for doc, key, text in frame.itertuples(index=False)
                                 for line in text_lines(text)], columns=_COLUMNS)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(run, f"doc_id {kind}, text_key long, line int, start int, end int, n_words int, digest binary")
+    return rows.mapInPandas(run, f"doc_id {kind}, text_key long, line int, nth int, start int, end int, n_words int, digest binary")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -57,7 +58,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     again = (lines.join(stored(firsts, "repeated"), "digest")
              .where(F.struct("doc_id", "text_key", "line", "start") != F.col("first")).drop("digest").distinct())
     document = Window.partitionBy("doc_id", "text_key")
-    runs = again.withColumn("run", F.col("line") - F.row_number().over(document.orderBy("line")))
+    runs = again.withColumn("run", F.col("nth") - F.row_number().over(document.orderBy("line")))
     in_run = F.sum("n_words").over(Window.partitionBy("doc_id", "text_key", "run"))
     return (runs.withColumn("in_run", in_run).where(F.col("in_run") >= min_words)
             .select("doc_id", "text_key", "line", "start", "end", "n_words",
