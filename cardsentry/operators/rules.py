@@ -16,7 +16,7 @@ from cardsentry import schemas as S
 from cardsentry.operators import scoring as SC
 from cardsentry.operators.fold import burst_rows, fold_rows, sorted_by_card
 from cardsentry.operators.resume import resume_states
-from cardsentry.operators.skew import DEFAULT_ROWS_PER_CHUNK, burst_segments
+from cardsentry.operators.skew import DEFAULT_ROWS_PER_CHUNK, burst_segments, chunk_size
 
 LIMIT_COLUMNS = ["card_id", "seq", "ts", "attempted_amount", "available_limit"]
 ZSCORE_COLUMNS = ["card_id", "seq", "ts", "amount", "window_mean", "window_std", "z_score",
@@ -42,14 +42,18 @@ def limit_exceeded(card_txns: DataFrame) -> DataFrame:
     return SC.explode_alarms(SC.normalize_card_txns(over), [SC.limit_hit]).select(LIMIT_COLUMNS)
 
 
+def _windowed(card_txns: DataFrame, features, rows_per_chunk: int | None) -> DataFrame:
+    size = chunk_size(card_txns, rows_per_chunk)
+    return SC.windowed(SC.normalize_card_txns(card_txns, by_card=size is None),
+                       lambda df, part: features(df, partition=part), size)
+
+
 def _history(card_txns: DataFrame, rows_per_chunk):
-    return SC.windowed(SC.normalize_card_txns(card_txns),
-                       lambda df, part: SC.with_history(df, partition=part), rows_per_chunk)
+    return _windowed(card_txns, SC.with_history, rows_per_chunk)
 
 
 def _legs(card_txns: DataFrame, rows_per_chunk):
-    return SC.windowed(SC.normalize_card_txns(card_txns),
-                       lambda df, part: SC.with_legs(df, partition=part), rows_per_chunk)
+    return _windowed(card_txns, SC.with_legs, rows_per_chunk)
 
 
 def amount_zscore(card_txns: DataFrame, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK
@@ -64,10 +68,11 @@ def amount_zscore(card_txns: DataFrame, rows_per_chunk: int | None = DEFAULT_ROW
 
 
 def _bursts(card_txns: DataFrame, rows_per_chunk):
-    txns = SC.normalize_card_txns(card_txns).select("card_id", "seq", "ts_us")
-    if rows_per_chunk is None:
+    size = chunk_size(card_txns, rows_per_chunk)
+    txns = SC.normalize_card_txns(card_txns, by_card=size is None).select("card_id", "seq", "ts_us")
+    if size is None:
         return burst_rows(txns.withColumn("segment", F.lit(0).cast("long")))
-    return burst_rows(burst_segments(txns, rows_per_chunk))
+    return burst_rows(burst_segments(txns, size))
 
 
 def high_frequency(card_txns: DataFrame,

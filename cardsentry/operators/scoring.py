@@ -31,32 +31,33 @@ def _card_window(order: tuple[str, ...] = ORDER, partition: tuple[str, ...] = CA
     return Window.partitionBy(*partition).orderBy(*order)
 
 
-def normalize_card_txns(card_txns: DataFrame) -> DataFrame:
+def normalize_card_txns(card_txns: DataFrame, by_card: bool = True) -> DataFrame:
     """Typed archive rows to the scoring layout, one row per seq."""
     return normalize_transactions(
         card_txns.select(
             "seq", "card_id", "user_id",
             F.col("location.lat").alias("lat"), F.col("location.lon").alias("lon"),
             "amount", "card_limit", "ts", "is_anomaly", "anomaly_type",
-        )
-    )
+        ), by_card=by_card)
 
 
-def normalize_transactions(txns: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def normalize_transactions(txns: DataFrame, keep: tuple[str, ...] = (), by_card: bool = True) -> DataFrame:
     """Flat transactions (lat/lon columns) to the scoring layout, one row per seq.
 
     Missing amounts and limits count as 0 and event times become epoch
     microseconds (``ts_us``). Rows with equal seq are identical copies and have the
     same card, so they are removed after the shuffle by card that the rules need
-    anyway. ``keep`` names further columns to carry.
+    anyway. Without ``by_card`` they are removed wherever they meet, which spreads a very
+    busy card that is to be split. ``keep`` names further columns to carry.
     """
-    return txns.select(
+    rows = txns.select(
         "seq", "card_id", "user_id", "lat", "lon",
         F.coalesce("amount", F.lit(0.0)).alias("amount"),
         F.coalesce("card_limit", F.lit(0.0)).alias("card_limit"),
         F.unix_micros("ts").alias("ts_us"),
         "is_anomaly", "anomaly_type", *keep,
-    ).repartition("card_id").distinct()
+    )
+    return (rows.repartition("card_id") if by_card else rows).distinct()
 
 
 def with_history(txns: DataFrame, order: tuple[str, ...] = ORDER,

@@ -25,14 +25,32 @@ from cardsentry.operators import card_state as K
 # Rows per chunk of a busy card; cards with more rows than this are split.
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 
+# At most so many cards are split, so the tables that describe them can be broadcast.
+MAX_BUSY_CARDS = 100_000
+
 HALO = K.ZSCORE_WINDOW
 
 
+def chunk_size(card_txns: DataFrame, rows_per_chunk: int | None) -> int | None:
+    """How many rows a chunk should have, or None if no card has more.
+
+    Counts rows per card, reading no other column. Fewer than ``MAX_BUSY_CARDS``
+    cards can each hold more than that part of all rows, so larger inputs get
+    larger chunks.
+    """
+    if rows_per_chunk is None:
+        return None
+    total, largest = (card_txns.groupBy("card_id").count()
+                      .agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first())
+    size = max(rows_per_chunk, total // MAX_BUSY_CARDS)
+    return size if largest > size else None
+
+
 def assign_chunks(txns: DataFrame, rows_per_chunk: int) -> tuple[DataFrame, DataFrame]:
     """Add ``chunk``: an even split of each busy card's seq range, 0 for other cards.
 
     Returns the rows and the busy-card table (card, seq range, pieces), which
-    has at most total rows / ``rows_per_chunk`` entries and is broadcast.
+    is broadcast: ``chunk_size`` bounds its entries.
     """
     stats = txns.groupBy("card_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("seq").alias("_lo"), F.max("seq").alias("_hi"))
@@ -92,9 +110,6 @@ def burst_segments(txns: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
 def chunk_cards(txns: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Add ``chunk`` (seq-range piece of a busy card, 0 otherwise) and ``is_halo`` (rows
     copied in from earlier chunks) to normalized transactions.
-
-    The busy-card table has at most total rows / ``rows_per_chunk`` entries, which
-    bounds what is broadcast.
     """
     rows, busy = assign_chunks(txns, rows_per_chunk)
     split = rows.join(F.broadcast(busy.select("card_id")), "card_id", "left_semi")

@@ -37,6 +37,11 @@ def test_window_rules_stay_in_the_jvm(tables):
         assert "Python" not in text and "MapInPandas" not in text
 
 
+def test_one_exchange_when_no_card_is_busy(tables):
+    for rule in (R.amount_zscore, R.impossible_travel, R.rolling_amount_stats, R.travel_legs):
+        assert plan(rule(tables["card_txns"])).count("Exchange") == 1
+
+
 def test_limit_rule_filters_before_shuffle(tables):
     text = plan(R.limit_exceeded(tables["card_txns"]))
     assert text.index("Exchange") < text.rindex("Filter")
