@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
     "spark.ui.enabled": "false",
+    # Keeps the state of streams (every card, every seq of a replay) on disk, not in the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # A repeated key does not make a message unreadable; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
