@@ -13,14 +13,14 @@ fingerprints are joined before keys are made. Other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.llm.common import stored
@@ -47,14 +47,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, bits) with the fingerprint as a signed 64-bit number."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keys``, and bits with the fingerprint as a signed 64-bit number."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             bits = np.array([fingerprint(t, shingle_words) for t in frame["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "bits": bits.view(np.int64)})
-    rows = docs.select("doc_id", "text")
-    return rows.mapInPandas(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, bits long")
+            yield frame[[*keys]].assign(bits=bits.view(np.int64))
+    rows = docs.select(*keys, "text")
+    types = "".join(f"{k} {rows.schema[k].dataType.simpleString()}, " for k in keys)
+    return rows.mapInPandas(run, f"{types}bits long")
 
 
 def _syndrome(words: np.ndarray) -> np.ndarray:
@@ -113,26 +114,38 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b"))
 
 
+def _first_of_groups(marked: DataFrame, order: Column, max_bits: int) -> DataFrame:
+    """(bits, first): for each fingerprint the least ``order`` among all rows of its group."""
+    distinct = stored(marked.groupBy("bits").agg(F.min(order).alias("own_first")), "distinct-fingerprints")
+    groups = connected_components(near_links(distinct, max_bits))
+    grouped = distinct.join(groups, distinct.bits == groups.node, "left").select(
+        "bits", "own_first", F.coalesce("component", "bits").alias("component"))
+    smallest = grouped.groupBy("component").agg(F.min("own_first").alias("first"))
+    return stored(grouped.join(smallest, "component").select("bits", "first"), "group-firsts")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id): documents linked by near fingerprints,
     directly or through others, share the smallest of their ids."""
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    groups = connected_components(near_links(distinct, max_bits))
-    grouped = distinct.join(groups, distinct.bits == groups.node, "left").select(
-        "bits", "first_id", F.coalesce("component", "bits").alias("component"))
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = stored(grouped.join(smallest, "component").select("bits", "component_id"), "component-ids")
-    return marked.join(ids, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    return marked.join(_first_of_groups(marked, F.col("doc_id"), max_bits), "bits").select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each group left: the one with the smallest id.
 
-    Rows that repeat this id are told apart by their text, and equal rows are one.
+    Rows with the same id, or with none, are told apart by their text, and equal rows
+    are one. A document without an id is left only if no other of its group has one.
     """
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id <=> component_id").select(key.alias("_key")).distinct()
-    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    # The mark keeps a missing id apart from an empty one.
+    key = F.coalesce(F.concat(F.lit("="), F.col("doc_id").cast("string")), F.lit(""))
+    text_key = F.xxhash64("text")
+    marked = stored(fingerprints(docs.select("doc_id", "text", text_key.alias("text_key")), shingle_words,
+                                 ("doc_id", "text_key")), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    kept = _first_of_groups(marked, order, max_bits).select("first.*").select(
+        key.alias("_key"), F.col("text_key").alias("_text_key")).distinct()
+    keys = ["_key", "_text_key"]
+    return (docs.withColumn("_key", key).withColumn("_text_key", text_key).join(kept, keys, "left_semi")
+            .dropDuplicates(keys).drop(*keys))

@@ -63,6 +63,15 @@ def test_groups_equal_brute_force(spark):
     assert S.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays_whatever_the_ids(spark):
+    texts = [prose(i, 80) for i in range(6)]
+    ids = [None, None, 4, 4, None, 9]
+    rows = [*zip(ids, texts, strict=True), (None, texts[5]), (7, texts[4]), (4, texts[2]), (None, texts[0])]
+    kept = S.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(kept.collect(), key=lambda r: r.text) == sorted(
+        zip([None, None, 4, 4, 7, 9], texts, strict=True), key=lambda r: r[1])
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(2)
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(200, 240)] + [(9, 9)]
