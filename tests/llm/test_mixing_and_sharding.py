@@ -30,6 +30,17 @@ def test_sample_is_repeatable_and_follows_the_probabilities(spark):
     assert M.mixture_report(docs.limit(0)).count() == 0
 
 
+def test_a_scarce_source_does_not_cost_the_others_their_text(spark):
+    docs = documents(spark, [prose(i, 300) for i in range(300)], "en", "big").union(
+        documents(spark, [prose(i, 300) for i in range(200)], "de", "other")).union(
+        documents(spark, ["A few words."], "pl", "new"))
+    marked = M.with_probability(docs, evenness=0.5)
+    share = F.sum(F.col("_mix.tokens") * F.col("_mix.probability")) / F.sum("_mix.tokens")
+    assert marked.agg(share).first()[0] == pytest.approx(M.KEPT_SHARE, rel=1e-3)
+    p = {r.source: r[1] for r in marked.groupBy("source").agg(F.max("_mix.probability")).collect()}
+    assert p["new"] == pytest.approx(1) and p["big"] < p["other"] < 1
+
+
 def test_shards_grow_by_moving_rows_into_the_new_one_only(spark):
     docs = documents(spark, [*ODD_TEXTS, *[prose(i, 5) for i in range(800)]])
     docs = docs.union(docs.limit(20)).union(docs.limit(2).withColumn("doc_id", F.lit(None).cast("long")))
