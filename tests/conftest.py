@@ -32,7 +32,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
-
-
-def folder(data_root: Path, name: str) -> str:
-    return str(data_root / name)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import folder
+from tables import folder
 
 from cardsentry.operators import reports as RP
 from cardsentry.operators import rules as R

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same_rows, duck_connection, duck_rows, spark_rows
-from conftest import folder
+from tables import folder
 
 from cardsentry.operators import fold_sql as FS
 from cardsentry.operators import history_sql as HS

@@ -6,8 +6,8 @@ from collections import Counter
 
 import pytest
 from compare import spark_rows
-from conftest import folder
 from model import dist_km, run_model
+from tables import folder
 
 from cardsentry import schemas as S
 from cardsentry.operators import evidence, tuning

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 from compare import assert_same_rows, close, spark_rows
-from conftest import folder
 from model import run_model
 from pyspark.sql import functions as F
+from tables import folder
 
 from cardsentry import schemas as S
 from cardsentry.operators import resume as RS

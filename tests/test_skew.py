@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same_rows, spark_rows
-from conftest import folder
 from pyspark.sql import functions as F
+from tables import folder
 
 from cardsentry.operators import rules as R
 from cardsentry.operators import scoring as SC

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from compare import assert_same_rows, spark_rows
-from conftest import folder
+from tables import folder
 
 from cardsentry import schemas as S
 from cardsentry.operators import reports as RP

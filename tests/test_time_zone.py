@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from compare import assert_same_rows, spark_rows
-from conftest import folder
+from tables import folder
 
 from cardsentry import schemas as S
 from cardsentry.operators import rules as R
