@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables.
 
 Each function takes a session and a folder that holds ``documents``, ``pages``,
-``benchmark`` and ``labels`` as Parquet, and covers the whole of the tables it reads.
+``benchmark``, ``labels`` and ``embeddings`` as Parquet, and covers the whole of the tables it reads.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm import (
+    clustering,
     decontamination,
     host_reputation,
     html_text,
@@ -18,8 +19,10 @@ from cardsentry.llm import (
     lm_scoring,
     mixing,
     quality,
+    set_join,
     sharding,
     simhash,
+    source_audit,
 )
 from cardsentry.llm.common import read_table
 from cardsentry.session import ship_package
@@ -87,3 +90,18 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     bad = _table(spark, folder, "labels").select(
         F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     return host_reputation.judge_urls(_table(spark, folder, "pages"), bad)
+
+
+def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents linked by sharing nearly all of their word shingles."""
+    return set_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, with its distance to the centroid."""
+    return clustering.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie from each other, and the terms that set each apart."""
+    return source_audit.compare_sources(_table(spark, folder, "documents"))
