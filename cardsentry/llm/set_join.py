@@ -53,68 +53,79 @@ def shingle_hashes(text: bytes, shingle_words: int = SHINGLE_WORDS) -> np.ndarra
     return np.unique(mixed.view(np.int64))
 
 
-def shingle_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, a number for each row, and its set: size, digest and hashes."""
-    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+def _sets(batch: pa.RecordBatch, shingle_words: int) -> list[np.ndarray]:
+    return [shingle_hashes(t.cast(pa.binary()).as_py() or b"", shingle_words) for t in batch.column("text")]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_hashes(t.cast(pa.binary()).as_py() or b"", shingle_words) for t in batch.column("text")]
-            ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-            hashes = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *sets])))
-            digests = [blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row"), pa.array(np.diff(ends)), pa.array(digests), hashes],
-                ["doc_id", "row", "n", "digest", "shingles"])
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, row long, n int, digest binary, shingles array<long>")
 
+def _digests(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary())
 
-def _lists(column: pa.ListArray) -> list[np.ndarray]:
-    return np.split(column.flatten().to_numpy(), column.offsets.to_numpy()[1:-1] - column.offsets[0].as_py())
+
+def shingle_sets(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """(digest, shingles): the set of each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = _sets(batch, shingle_words)
+            yield pa.RecordBatch.from_arrays([_digests(sets), pa.array(sets, pa.list_(pa.int64()))], ["digest", "shingles"])
+    return texts.select("text").mapInArrow(run, "digest binary, shingles array<long>")
 
 
-def bucket_counts(sets: DataFrame) -> np.ndarray:
-    """How many shingles of all sets fall into each of a fixed number of buckets."""
+def bucket_counts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """How many shingles of all documents fall into each of a fixed number of buckets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_BUCKETS, dtype=np.int64)
         for batch in batches:
-            counts += np.bincount(batch.column("shingles").flatten().to_numpy() & (_BUCKETS - 1), minlength=_BUCKETS)
+            for hashes in _sets(batch, shingle_words):
+                np.add.at(counts, hashes & (_BUCKETS - 1), 1)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"bucket": used.astype(np.int32), "n": counts[used]})
     totals = np.zeros(_BUCKETS, dtype=np.int64)
-    for bucket, n in (sets.select("shingles").mapInArrow(run, "bucket int, n long")
-                      .groupBy("bucket").agg(F.sum("n")).toLocalIterator()):
+    for bucket, n in docs.select("text").mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).collect():
         totals[bucket] = n
     return totals
 
 
+def leading_shingles(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+    """doc_id, a number for each row, the size and digest of its set, and its leading shingles:
+    those, rarest bucket first, of which every linked set has one."""
+    counts = bucket_counts(docs, shingle_words)
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+
+    def first(hashes: np.ndarray) -> np.ndarray:
+        order = np.lexsort((hashes, counts[hashes & (_BUCKETS - 1)]))
+        return hashes[order[:len(hashes) + (-percent * len(hashes)) // 100 + 1]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = _sets(batch, shingle_words)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("row"), pa.array([len(s) for s in sets], pa.int32()),
+                 _digests(sets), pa.array([first(s) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "row", "n", "digest", "leading"])
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"doc_id {kind}, row long, n int, digest binary, leading array<long>")
+
+
 def _shared_at_least(a: Column | str, b: Column | str, percent: int) -> Column:
     """Shingles that sets of these sizes share at least when they link."""
     sizes = (F.col(a) if isinstance(a, str) else a) + (F.col(b) if isinstance(b, str) else b)
     return F.ceil(sizes.cast("long") * percent / F.lit(100.0 + percent) - 1e-6)
 
 
-def leading_shingles(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """(row, n, leading): of each set the shingles, rarest bucket first, of which a linked set shares one."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leading = []
-            for hashes in _lists(batch.column("shingles")) if batch.num_rows else []:
-                length = len(hashes) + (-percent * len(hashes)) // 100 + 1
-                order = np.lexsort((hashes, counts[hashes & (_BUCKETS - 1)]))
-                leading.append(hashes[order[:length]])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("n"), pa.array(leading, pa.list_(pa.int64()))], ["row", "n", "leading"])
-    return sets.select("row", "n", "shingles").mapInArrow(run, "row long, n int, leading array<long>")
+def _sets_of(rows: DataFrame, firsts: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(row, shingles) for the row numbers in ``rows``, from the texts of those documents only."""
+    wanted = stored(firsts.join(rows, "row", "left_semi").select("doc_id", "digest", "row"), "wanted-sets")
+    ids = wanted.select(F.col("doc_id").alias("id")).distinct()
+    texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    return stored(shingle_sets(texts, shingle_words).join(wanted.select("digest", "row"), "digest")
+                  .dropDuplicates(["row"]).select("row", "shingles"), "compared-sets")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b: row numbers) whose sets reach the similarity.
+    """Those of ``pairs`` (a, b: row numbers) whose ``sets`` (row, shingles) reach the similarity.
 
     Many pairs can have the same ``b``; they are dealt over parts of a fixed size.
     """
-    pairs = stored(pairs.distinct(), "candidate-pairs")
     parts = (F.floor(F.col("n") / _PAIRS_A_PART) + 1).cast("int")
     frequent = pairs.groupBy("b").agg(F.count("*").alias("n")).select("b", parts.alias("parts"))
     second = (sets.select(F.col("row").alias("b"), F.col("shingles").alias("of_b")).join(frequent, "b")
@@ -132,18 +143,24 @@ def _can_link(n: str, place: str, other_n: str, other_place: str, percent: int)
     return F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place)) >= _shared_at_least(n, other_n, percent)
 
 
-def set_links(sets: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+def set_links(docs: DataFrame, leading: DataFrame, shingle_words: int = SHINGLE_WORDS,
+              percent: int = MIN_PERCENT) -> DataFrame:
     """(a, b): links between different sets, enough to connect all that are linked directly or through others."""
-    firsts = sets.where("n > 0").groupBy("digest").agg(F.min("row").alias("row"))
-    leading = leading_shingles(sets.where("n > 0"), bucket_counts(sets), percent)
-    entries = stored(leading.join(firsts.select("row"), "row", "left_semi").select(
-        F.col("row").alias("a"), "n", F.posexplode("leading").alias("place", "shingle")), "leading-shingles")
+    firsts = stored(leading.where("n > 0").groupBy("digest").agg(F.min(F.struct("row", "doc_id")).alias("first"))
+                    .select("digest", "first.*"), "different-sets")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs.select("a", "b").distinct(), "candidate-pairs")
+        rows = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
+        return stored(linked(pairs, _sets_of(rows, firsts, docs, shingle_words), percent), "set-links")
+
+    entries = leading.join(firsts.select("row"), "row", "left_semi").select(
+        F.col("row").alias("a"), "n", F.posexplode("leading").alias("place", "shingle"))
     foremost = (entries.groupBy("shingle").agg(F.min(F.struct("place", "n", "a")).alias("first"), F.count("*").alias("held"))
                 .where("held > 1").select("shingle", F.col("first.a").alias("b"), F.col("first.n").alias("b_n"),
                                           F.col("first.place").alias("b_place")))
     shared = stored(entries.join(foremost, "shingle"), "shared-shingles")
-    first_links = stored(linked(shared.where("a <> b").where(_can_link("n", "place", "b_n", "b_place", percent))
-                                .select("a", "b"), sets, percent), "first-links")
+    first_links = compared(shared.where("a <> b").where(_can_link("n", "place", "b_n", "b_place", percent)))
     groups = connected_components(first_links).toDF("a", "group")
     placed = stored(shared.select("shingle", "a", "n", "place").join(groups, "a", "left")
                     .withColumn("group", F.coalesce("group", "a")), "grouped-shingles")
@@ -157,17 +174,17 @@ def set_links(sets: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
                             F.col("place").alias("b_place"))
     opened = qualifying.join(members, ["shingle", "other"]).where(
         (F.col("b_n") >= F.col("n")) & _can_link("n", "place", "b_n", "b_place", percent))
-    return first_links.union(linked(opened.select("a", "b"), sets, percent))
+    return first_links.union(compared(opened))
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id): documents linked directly or through others share the smallest of their ids."""
-    sets = stored(shingle_sets(docs, shingle_words), "shingle-sets")
-    classes = connected_components(set_links(sets, percent)).toDF("row", "class")
-    firsts = sets.where("n > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("doc_id").alias("doc_id"))
+    leading = stored(leading_shingles(docs, shingle_words, percent), "leading-shingles")
+    classes = connected_components(set_links(docs, leading, shingle_words, percent)).toDF("row", "class")
+    firsts = leading.where("n > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("doc_id").alias("doc_id"))
     named = stored(firsts.join(classes, "row", "left").withColumn("class", F.coalesce("class", "row")), "set-classes")
     ids = named.groupBy("class").agg(F.min("doc_id").alias("component_id"))
     by_set = named.join(ids, "class").select("digest", "component_id")
-    return sets.join(by_set, "digest", "left").select(
+    return leading.join(by_set, "digest", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -86,7 +86,8 @@ def kept_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame
     with their occurrences in all and by source."""
     counted = collapse_copies(docs).mapInArrow(
         _count_terms, "lang string, source string, term string, n long, docs long")
-    by_source = counted.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # One shuffle serves both groupings: each task hands on a term at most once a source.
+    by_source = counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     return (by_source.groupBy("lang", "term")
             .agg(F.sum("n").alias("total"), F.sum("docs").alias("docs"),
                  F.collect_list(F.struct("source", "n")).alias("sources"))
