@@ -22,11 +22,11 @@ are ignored. Shingles are compared by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,25 +36,44 @@ from cardsentry.llm.components import connected_components
 SHINGLE_WORDS = 3
 MIN_PERCENT = 90
 _BUCKETS = 1 << 16
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SPARE = 100  # leading lists are longer by a hundredth of the set, so that linked sets share as many more
 _PAIRS_A_PART = 500
+_MAX_SENT_IDS = 2_000_000
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_BASE = 0x9E3779B97F4A7C15  # any large odd number: bytes are digits to this base, modulo 2**64
+_MIX = np.uint64(0xBF58476D1CE4E5B9)
+
+
+@lru_cache(maxsize=None)
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse."""
+    bases = np.array([[_BASE], [pow(_BASE, -1, 1 << 64)]], dtype=np.uint64).repeat(length, axis=1)
+    bases[:, 0] = 1
+    return tuple(np.multiply.accumulate(bases, axis=1))
 
 
 def shingle_hashes(text: bytes, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted hashes of the different word shingles of a text; only A-Z are lower-cased."""
-    words = text.lower().split()
-    if not words:
+    letters = np.frombuffer(text.lower(), dtype=np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACE[letters], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
         return np.empty(0, dtype=np.int64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+    up, down = _powers(max(1 << 16, 1 << len(letters).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * up[:len(letters)], dtype=np.uint64)])
+    words = (sums[ends] - sums[starts]) * down[starts]
+    words = (words ^ (words >> np.uint64(31))) * _MIX
     width = min(shingle_words, len(words))
-    mixed = hashes[:len(words) - width + 1].copy()
+    last = len(words) - width + 1
+    mixed = words[:last]
     for i in range(1, width):
-        mixed = mixed * _MULTIPLIER + hashes[i:len(words) - width + 1 + i]
-    return np.unique(mixed.view(np.int64))
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX + words[i:last + i]
+    hashes = np.sort(mixed.view(np.int64))
+    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
 
 
 def _sets(batch: pa.RecordBatch, shingle_words: int) -> list[np.ndarray]:
-    return [shingle_hashes(t.cast(pa.binary()).as_py() or b"", shingle_words) for t in batch.column("text")]
+    return [shingle_hashes(t or b"", shingle_words) for t in batch.column("text").cast(pa.binary()).to_pylist()]
 
 
 def _digests(sets: list[np.ndarray]) -> pa.Array:
@@ -86,14 +105,14 @@ def bucket_counts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> np.nda
 
 
 def leading_shingles(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """doc_id, a number for each row, the size and digest of its set, and its leading shingles:
-    those, rarest bucket first, of which every linked set has one."""
+    """doc_id, a number for each row, the size and digest of its set, and its leading shingles, rarest
+    bucket first: those of which a linked set, if not smaller, has at least ``_common_leading``."""
     counts = bucket_counts(docs, shingle_words)
     rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
 
     def first(hashes: np.ndarray) -> np.ndarray:
         order = np.lexsort((hashes, counts[hashes & (_BUCKETS - 1)]))
-        return hashes[order[:len(hashes) + (-percent * len(hashes)) // 100 + 1]]
+        return hashes[order[:len(hashes) + (-percent * len(hashes)) // 100 + 1 + len(hashes) // _SPARE]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,6 +135,8 @@ def _sets_of(rows: DataFrame, firsts: DataFrame, docs: DataFrame, shingle_words:
     """(row, shingles) for the row numbers in ``rows``, from the texts of those documents only."""
     wanted = stored(firsts.join(rows, "row", "left_semi").select("doc_id", "digest", "row"), "wanted-sets")
     ids = wanted.select(F.col("doc_id").alias("id")).distinct()
+    if wanted.count() <= _MAX_SENT_IDS:  # a few dozen megabytes; beyond that the texts are shuffled
+        ids = F.broadcast(ids)
     texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
     return stored(shingle_sets(texts, shingle_words).join(wanted.select("digest", "row"), "digest")
                   .dropDuplicates(["row"]).select("row", "shingles"), "compared-sets")
@@ -138,9 +159,15 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(shared * 100 >= (sizes - shared) * percent).select("a", "b")
 
 
-def _can_link(n: str, place: str, other_n: str, other_place: str, percent: int) -> Column:
-    """Whether sets whose first common shingle stands at these places can share enough."""
-    return F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place)) >= _shared_at_least(n, other_n, percent)
+def _common_leading(n: str) -> Column:
+    """How many leading shingles a set of this size shares with each larger one that it links with."""
+    return 1 + F.floor(F.col(n) / _SPARE)
+
+
+def _counts(percent: int) -> Column:
+    """Whether a shingle at these places of a smaller set (a) and a larger one (b) is among those to count."""
+    rest = F.least(F.col("n") - F.col("place"), F.col("b_n") - F.col("b_place"))
+    return (F.col("b_n") >= F.col("n")) & (rest > _shared_at_least("n", "b_n", percent) - _common_leading("n"))
 
 
 def set_links(docs: DataFrame, leading: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -150,31 +177,34 @@ def set_links(docs: DataFrame, leading: DataFrame, shingle_words: int = SHINGLE_
                     .select("digest", "first.*"), "different-sets")
 
     def compared(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs.select("a", "b").distinct(), "candidate-pairs")
+        pairs = stored(pairs, "candidate-pairs")
         rows = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
         return stored(linked(pairs, _sets_of(rows, firsts, docs, shingle_words), percent), "set-links")
 
     entries = leading.join(firsts.select("row"), "row", "left_semi").select(
         F.col("row").alias("a"), "n", F.posexplode("leading").alias("place", "shingle"))
     foremost = (entries.groupBy("shingle").agg(F.min(F.struct("place", "n", "a")).alias("first"), F.count("*").alias("held"))
-                .where("held > 1").select("shingle", F.col("first.a").alias("b"), F.col("first.n").alias("b_n"),
-                                          F.col("first.place").alias("b_place")))
+                .where("held > 1").select("shingle", F.col("first.a").alias("b"), F.col("first.n").alias("b_n")))
     shared = stored(entries.join(foremost, "shingle"), "shared-shingles")
-    first_links = compared(shared.where("a <> b").where(_can_link("n", "place", "b_n", "b_place", percent)))
+    near = F.greatest("n", "b_n") * percent <= F.least("n", "b_n") * 100
+    first_links = compared(shared.where("a <> b").where(near).groupBy("a", "b").agg(
+        F.count("*").alias("met"), F.first("n").alias("n")).where(2 * F.col("met") > _common_leading("n")).select("a", "b"))
     groups = connected_components(first_links).toDF("a", "group")
     placed = stored(shared.select("shingle", "a", "n", "place").join(groups, "a", "left")
                     .withColumn("group", F.coalesce("group", "a")), "grouped-shingles")
-    matrix = placed.groupBy("shingle", "group").agg(
+    matrix = placed.groupBy("shingle", F.col("group").alias("other")).agg(
         F.max(F.col("n") - F.col("place")).alias("rest"), F.max("n").alias("largest"))
     # The smaller set asks, so its side needs fewer of the leading shingles.
-    queries = placed.withColumn("least", _shared_at_least("n", "n", percent)).where("n - place >= least")
-    qualifying = (queries.join(matrix.withColumnRenamed("group", "other"), "shingle")
-                  .where("group <> other and largest >= n and rest >= least").select("shingle", "a", "n", "place", "other"))
+    least = _shared_at_least("n", "n", percent) - _common_leading("n")
+    qualifying = (placed.where(F.col("n") - F.col("place") > least).join(matrix, "shingle")
+                  .where((F.col("group") != F.col("other")) & (F.col("largest") >= F.col("n")) & (F.col("rest") > least))
+                  .groupBy("a", "n", "other").agg(F.collect_list(F.struct("shingle", "place")).alias("met"))
+                  .where(F.size("met") >= _common_leading("n")))
     members = placed.select("shingle", F.col("group").alias("other"), F.col("a").alias("b"), F.col("n").alias("b_n"),
                             F.col("place").alias("b_place"))
-    opened = qualifying.join(members, ["shingle", "other"]).where(
-        (F.col("b_n") >= F.col("n")) & _can_link("n", "place", "b_n", "b_place", percent))
-    return first_links.union(compared(opened))
+    opened = (qualifying.select("a", "n", "other", F.inline("met")).join(members, ["shingle", "other"])
+              .where(_counts(percent)).groupBy("a", "b", "n").count().where(F.col("count") >= _common_leading("n")))
+    return first_links.union(compared(opened.select("a", "b")))
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
