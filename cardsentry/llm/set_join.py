@@ -35,8 +35,8 @@ from cardsentry.llm.components import connected_components
 
 SHINGLE_WORDS = 3
 MIN_PERCENT = 90
-_BUCKETS = 1 << 16
-_SPARE = 100  # leading lists are longer by a hundredth of the set, so that linked sets share as many more
+_BUCKETS = 1 << 18
+_SPARE = 50  # leading lists are longer than they must be by one and this part of the set, which sharpens the bounds
 _PAIRS_A_PART = 500
 _MAX_SENT_IDS = 2_000_000
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -105,14 +105,14 @@ def bucket_counts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> np.nda
 
 
 def leading_shingles(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """doc_id, a number for each row, the size and digest of its set, and its leading shingles, rarest
-    bucket first: those of which a linked set, if not smaller, has at least ``_common_leading``."""
+    """doc_id, a number for each row, the size and digest of its set, and its leading shingles,
+    rarest bucket first: enough that linked sets have some of them in common."""
     counts = bucket_counts(docs, shingle_words)
     rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
 
     def first(hashes: np.ndarray) -> np.ndarray:
         order = np.lexsort((hashes, counts[hashes & (_BUCKETS - 1)]))
-        return hashes[order[:len(hashes) + (-percent * len(hashes)) // 100 + 1 + len(hashes) // _SPARE]]
+        return hashes[order[:len(hashes) + (-percent * len(hashes)) // 100 + 2 + len(hashes) // _SPARE]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,15 +159,16 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(shared * 100 >= (sizes - shared) * percent).select("a", "b")
 
 
-def _common_leading(n: str) -> Column:
-    """How many leading shingles a set of this size shares with each larger one that it links with."""
-    return 1 + F.floor(F.col(n) / _SPARE)
+def _can_reach(n: str, place: str, other_n: str, other_place: str, percent: int) -> Column:
+    """Whether sets whose first common shingle stands at these places can share enough."""
+    return F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place)) >= _shared_at_least(n, other_n, percent)
 
 
-def _counts(percent: int) -> Column:
-    """Whether a shingle at these places of a smaller set (a) and a larger one (b) is among those to count."""
-    rest = F.least(F.col("n") - F.col("place"), F.col("b_n") - F.col("b_place"))
-    return (F.col("b_n") >= F.col("n")) & (rest > _shared_at_least("n", "b_n", percent) - _common_leading("n"))
+def _common_leading(n: Column, other_n: Column, percent: int) -> Column:
+    """Leading shingles that linked sets of these sizes have in common at least: the others can't hold all they share."""
+    def beyond(size: Column) -> Column:
+        return F.greatest(F.ceil(size * percent / F.lit(100.0) - 1e-6) - 2 - F.floor(size / _SPARE), F.lit(0))
+    return _shared_at_least(n, other_n, percent) - F.greatest(beyond(n), beyond(other_n))
 
 
 def set_links(docs: DataFrame, leading: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -184,26 +185,30 @@ def set_links(docs: DataFrame, leading: DataFrame, shingle_words: int = SHINGLE_
     entries = leading.join(firsts.select("row"), "row", "left_semi").select(
         F.col("row").alias("a"), "n", F.posexplode("leading").alias("place", "shingle"))
     foremost = (entries.groupBy("shingle").agg(F.min(F.struct("place", "n", "a")).alias("first"), F.count("*").alias("held"))
-                .where("held > 1").select("shingle", F.col("first.a").alias("b"), F.col("first.n").alias("b_n")))
+                .where("held > 1").select("shingle", F.col("first.a").alias("b"), F.col("first.n").alias("b_n"),
+                                          F.col("first.place").alias("b_place")))
     shared = stored(entries.join(foremost, "shingle"), "shared-shingles")
-    near = F.greatest("n", "b_n") * percent <= F.least("n", "b_n") * 100
-    first_links = compared(shared.where("a <> b").where(near).groupBy("a", "b").agg(
-        F.count("*").alias("met"), F.first("n").alias("n")).where(2 * F.col("met") > _common_leading("n")).select("a", "b"))
+    first_links = compared(shared.where("a <> b").groupBy("a", "b", "n").agg(
+        F.count("*").alias("met"), F.max(_can_reach("n", "place", "b_n", "b_place", percent)).alias("reach"))
+        .where(F.col("reach") & (F.col("met") > F.col("n") / _SPARE)).select("a", "b"))
     groups = connected_components(first_links).toDF("a", "group")
     placed = stored(shared.select("shingle", "a", "n", "place").join(groups, "a", "left")
                     .withColumn("group", F.coalesce("group", "a")), "grouped-shingles")
     matrix = placed.groupBy("shingle", F.col("group").alias("other")).agg(
         F.max(F.col("n") - F.col("place")).alias("rest"), F.max("n").alias("largest"))
-    # The smaller set asks, so its side needs fewer of the leading shingles.
-    least = _shared_at_least("n", "n", percent) - _common_leading("n")
-    qualifying = (placed.where(F.col("n") - F.col("place") > least).join(matrix, "shingle")
-                  .where((F.col("group") != F.col("other")) & (F.col("largest") >= F.col("n")) & (F.col("rest") > least))
-                  .groupBy("a", "n", "other").agg(F.collect_list(F.struct("shingle", "place")).alias("met"))
-                  .where(F.size("met") >= _common_leading("n")))
-    members = placed.select("shingle", F.col("group").alias("other"), F.col("a").alias("b"), F.col("n").alias("b_n"),
-                            F.col("place").alias("b_place"))
-    opened = (qualifying.select("a", "n", "other", F.inline("met")).join(members, ["shingle", "other"])
-              .where(_counts(percent)).groupBy("a", "b", "n").count().where(F.col("count") >= _common_leading("n")))
+    # The smaller set asks. It must meet the group early in its list, and then often enough.
+    least = _shared_at_least("n", "n", percent)
+    met = stored(placed.where(F.col("n") - F.col("place") >= least).join(matrix, "shingle")
+                 .where((F.col("group") != F.col("other")) & (F.col("largest") >= F.col("n")) & (F.col("rest") >= least))
+                 .select("a", "other").distinct(), "met-groups")
+    largest = F.least(F.max("largest"), F.floor(F.col("n") * 100 / percent))
+    qualifying = (placed.select("a", "n", "shingle").join(met, "a").join(matrix, ["shingle", "other"])
+                  .groupBy("a", "n", "other").agg(F.count("*").alias("met"), largest.alias("largest"))
+                  .where(F.col("met") >= _common_leading(F.col("n"), F.col("largest"), percent)).select("a", "other"))
+    members = placed.select("shingle", F.col("group").alias("other"), F.col("a").alias("b"), F.col("n").alias("b_n"))
+    opened = (placed.select("a", "n", "shingle").join(qualifying, "a").join(members, ["shingle", "other"])
+              .where("b_n >= n").groupBy("a", "b", "n", "b_n").agg(F.count("*").alias("met"))
+              .where(F.col("met") >= _common_leading(F.col("n"), F.col("b_n"), percent)))
     return first_links.union(compared(opened.select("a", "b")))
 
 
