@@ -1,75 +1,121 @@
-"""Duplicate passages, by hashing lines.
-
-Each line is normalised (lower case, single spaces) and hashed. Lines with equal
-digests are one passage wherever they stand; its first occurrence, by document id
-and then by place, is kept and the others are marked with their offsets in the
-original text. Short repeated lines are common in clean text, so a run of adjacent
-repeated lines, empty ones between them aside, only counts from ``MIN_WORDS`` words on.
-
-Null and empty texts have no lines. Equal rows are one document. Other columns are
-ignored by ``repeated_lines`` and kept by ``remove_lines``.
+"""Duplicate passages, by hashing lines and pieces of lines.
+
+A line is cut after every word whose hash says so, so that a passage copied into the middle
+of another paragraph is cut at the same words as before. From each cut on, the pieces up to
+``UNIT_WORDS`` words or the end of the line make a unit, which is hashed. Units with equal
+digests are one passage wherever they stand; its first occurrence, by document id and then by
+place, is kept and the others are marked with their offsets in the original text. Short
+repetitions are common in clean text, so repeated units that touch or overlap, across lines
+too, only count from ``MIN_WORDS`` words on. A passage can lose the few words before its first
+cut and after its last one; that is why the limit lies below the 50 words it is meant to find.
+
+Words are compared with A-Z in lower case and white space ignored. Null and empty texts have
+no units. Equal rows are one document. Other columns are ignored by ``repeated_lines`` and kept
+by ``remove_lines``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import stored
-
-MIN_WORDS = 50
-_COLUMNS = ["doc_id", "text_key", "line", "nth", "start", "end", "n_words", "digest"]
-
-
-def text_lines(text: str | None) -> Iterator[tuple[int, int, int, int, int, bytes]]:
-    """Number among all lines and among those with a word, start, end, words and digest of each of the latter."""
-    start = nth = 0
-    for number, line in enumerate((text or "").split("\n")):
-        if words := line.lower().split():
-            digest = blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()
-            yield number, nth, start, start + len(line), len(words), digest
-            nth += 1
-        start += len(line) + 1
-
-
-def hash_lines(docs: DataFrame) -> DataFrame:
-    """A row for each line, with its offsets in code points."""
+from cardsentry.llm.common import hashed_words, range_hashes, stored
+
+MIN_WORDS = 35
+UNIT_WORDS = 8
+_WORDS_A_CUT = 6
+_COLUMNS = ["line", "start", "end", "word", "n_words", "digest"]
+
+
+def text_units(text: bytes) -> list[np.ndarray]:
+    """For each unit of a text: its line, start and end in code points, first word, words and digest."""
+    starts, _, words = hashed_words(text)
+    if not len(words):
+        return [np.empty(0, dtype=np.int64)] * len(_COLUMNS)
+    letters = np.frombuffer(text, dtype=np.uint8)
+    breaks = np.concatenate([np.flatnonzero(letters == 10), [len(letters)]])
+    line = np.searchsorted(breaks, starts)
+    line_ends = np.flatnonzero(np.diff(line, append=-1)) + 1
+    cuts = np.union1d(np.flatnonzero((words >> np.uint64(40)) % np.uint64(_WORDS_A_CUT) == 0) + 1, line_ends)
+    first = np.concatenate([[0], cuts[:-1]])
+    line_end = line_ends[np.searchsorted(line_ends, first, side="right")]
+    last = np.minimum(cuts[np.minimum(np.searchsorted(cuts, first + UNIT_WORDS), len(cuts) - 1)], line_end)
+    # A unit at either end of its line takes the white space there with it.
+    opens = np.concatenate([[True], line[first[1:]] != line[first[1:] - 1]])
+    begin = np.where(opens, np.concatenate([[-1], breaks])[line[first]] + 1, starts[first])
+    end = np.where(last == line_end, breaks[line[first]], np.append(starts, 0)[last])
+    points = np.concatenate([[0], np.cumsum(letters & 0xC0 != 0x80)])
+    return [line[first], points[begin], points[end], first, last - first, range_hashes(words, first, last).view(np.int64)]
+
+
+def hash_units(docs: DataFrame) -> DataFrame:
+    """A row for each unit, with its offsets in code points."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame([(doc, key, *line) for doc, key, text in frame.itertuples(index=False)
-                                for line in text_lines(text)], columns=_COLUMNS)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                units = [text_units(t or b"") for t in part.column("text").cast(pa.binary()).to_pylist()]
+                of_row = pa.array(np.repeat(np.arange(len(units)), [len(u[0]) for u in units]))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(of_row), part.column("text_key").take(of_row),
+                     *[pa.array(np.concatenate(c).astype(np.int64 if name == "digest" else np.int32))
+                       for name, c in zip(_COLUMNS, zip(*units, strict=True), strict=True)]],
+                    ["doc_id", "text_key", *_COLUMNS])
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(run, f"doc_id {kind}, text_key long, line int, nth int, start int, end int, n_words int, digest binary")
+    return rows.mapInArrow(
+        run, f"doc_id {kind}, text_key long, line int, start int, end int, word int, n_words int, digest long")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """doc_id, text_key, line, start, end and n_words of each line to remove, and where
-    the kept one stands (first_doc_id, first_start)."""
-    lines = stored(hash_lines(docs), "lines")
-    place = F.struct("doc_id", "text_key", "line", "start")
-    firsts = (lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first <> last").select("digest", "first"))
-    again = (lines.join(stored(firsts, "repeated"), "digest")
-             .where(F.struct("doc_id", "text_key", "line", "start") != F.col("first")).drop("digest").distinct())
+    """doc_id, text_key, line, start, end and n_words of each line, or part of one, to remove, and
+    where the kept one stands (first_doc_id, first_start)."""
+    units = stored(hash_units(docs), "units")
+    place = F.struct("doc_id", "text_key", "start")
+    firsts = (units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+              .where("n > 1").select("digest", "first"))
+    again = (units.join(stored(firsts, "repeated"), "digest")
+             .where(place != F.col("first")).drop("digest").distinct())
     document = Window.partitionBy("doc_id", "text_key")
-    runs = again.withColumn("run", F.col("nth") - F.row_number().over(document.orderBy("line")))
+    before = document.orderBy("word").rowsBetween(Window.unboundedPreceding, -1)
+    reached = again.withColumn("reached", F.max(F.col("word") + F.col("n_words")).over(before))
+    runs = reached.withColumn("run", F.sum(F.when(F.col("word") <= F.col("reached"), 0).otherwise(1)).over(
+        document.orderBy("word").rowsBetween(Window.unboundedPreceding, 0)))
+    end_word = F.max(F.col("word") + F.col("n_words"))
+    parts = runs.groupBy("doc_id", "text_key", "run", "line").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (end_word - F.min("word")).alias("n_words"),
+        F.min_by("first", "word").alias("first"))
     in_run = F.sum("n_words").over(Window.partitionBy("doc_id", "text_key", "run"))
-    return (runs.withColumn("in_run", in_run).where(F.col("in_run") >= min_words)
+    return (parts.withColumn("in_run", in_run).where(F.col("in_run") >= min_words)
             .select("doc_id", "text_key", "line", "start", "end", "n_words",
                     F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")))
 
 
+def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the spans; a line that goes as a whole takes its line break with it."""
+    for start, end in sorted(spans, reverse=True):
+        if (start == 0 or text[start - 1] == "\n") and (end == len(text) or text[end] == "\n"):
+            start, end = (start, end + 1) if end < len(text) else (max(start - 1, 0), end)
+        text = text[:start] + text[end:]
+    return text
+
+
 def remove_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``docs`` without the lines in ``repeated``."""
-    marked = repeated.groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("_gone"))
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    joined = keyed.join(marked, keyed.doc_id.eqNullSafe(marked.doc_id) & (keyed._key == marked.text_key), "left")
-    return joined.select(*[F.when(F.col("_gone").isNull(), keyed.text).otherwise(kept).alias("text")
-                           if c == "text" else keyed[c] for c in docs.columns])
+    """``docs`` without the lines and parts of lines in ``repeated``."""
+    @F.pandas_udf("string")
+    def cleaned(texts: pd.Series, gone: pd.Series) -> pd.Series:
+        return pd.Series([t if g is None else without_spans(t, [(s["start"], s["end"]) for s in g])
+                          for t, g in zip(texts, gone, strict=True)], dtype=object)
+
+    marked = repeated.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
+        F.collect_set(F.struct("start", "end")).alias("gone"))
+    left, right = docs.alias("docs"), marked.alias("marked")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("marked.id")) & (F.xxhash64("docs.text") == F.col("marked.key"))
+    return left.join(right, same, "left").select(*[
+        cleaned(F.col("docs.text"), F.col("marked.gone")).alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns])

@@ -22,7 +22,6 @@ are ignored. Shingles are compared by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -30,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import stored
+from cardsentry.llm.common import hashed_words, mixed, stored
 from cardsentry.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -39,36 +38,19 @@ _BUCKETS = 1 << 18
 _SPARE = 50  # leading lists are longer than they must be by one and this part of the set, which sharpens the bounds
 _PAIRS_A_PART = 500
 _MAX_SENT_IDS = 2_000_000
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_BASE = 0x9E3779B97F4A7C15  # any large odd number: bytes are digits to this base, modulo 2**64
-_MIX = np.uint64(0xBF58476D1CE4E5B9)
-
-
-@lru_cache(maxsize=None)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse."""
-    bases = np.array([[_BASE], [pow(_BASE, -1, 1 << 64)]], dtype=np.uint64).repeat(length, axis=1)
-    bases[:, 0] = 1
-    return tuple(np.multiply.accumulate(bases, axis=1))
 
 
 def shingle_hashes(text: bytes, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted hashes of the different word shingles of a text; only A-Z are lower-cased."""
-    letters = np.frombuffer(text.lower(), dtype=np.uint8)
-    edges = np.flatnonzero(np.diff(_SPACE[letters], prepend=True, append=True))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
+    words = hashed_words(text)[2]
+    if not len(words):
         return np.empty(0, dtype=np.int64)
-    up, down = _powers(max(1 << 16, 1 << len(letters).bit_length()))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * up[:len(letters)], dtype=np.uint64)])
-    words = (sums[ends] - sums[starts]) * down[starts]
-    words = (words ^ (words >> np.uint64(31))) * _MIX
     width = min(shingle_words, len(words))
     last = len(words) - width + 1
-    mixed = words[:last]
+    shingles = words[:last]
     for i in range(1, width):
-        mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX + words[i:last + i]
-    hashes = np.sort(mixed.view(np.int64))
+        shingles = mixed(shingles) + words[i:last + i]
+    hashes = np.sort(shingles.view(np.int64))
     return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
 
 
