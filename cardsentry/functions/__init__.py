@@ -1,7 +1,7 @@
 """Column expressions used inside the jobs: geography, time and money."""
 
 from cardsentry.functions.geo import haversine_km
-from cardsentry.functions.money import amount_at_risk, round2
+from cardsentry.functions.money import amount_at_risk, money_text, round2, score_text
 from cardsentry.functions.timestamps import (
     epoch_micros,
     format_iso_utc,
@@ -14,7 +14,9 @@ __all__ = [
     "epoch_micros",
     "format_iso_utc",
     "haversine_km",
+    "money_text",
     "parse_iso_instant",
     "round2",
+    "score_text",
     "utc_date",
 ]

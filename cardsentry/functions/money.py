@@ -27,3 +27,18 @@ def round2(x: Column) -> Column:
 def amount_at_risk(attempted_amount: Column, amount: Column) -> Column:
     """Money an alarm puts at risk: the attempted amount, else the amount, else 0."""
     return F.coalesce(attempted_amount, amount, F.lit(0.0))
+
+
+def score_text(x: Column) -> Column:
+    """A score with two decimals and no separators: 15.90."""
+    return F.translate(_two_decimals(x), ",", "")
+
+
+def money_text(x: Column) -> Column:
+    """An amount as people read it: $1,234,567.80."""
+    return F.concat(F.lit("$"), _two_decimals(x))
+
+
+def _two_decimals(x: Column) -> Column:
+    # Adding zero turns a negative zero, which rounding can leave, into a plain one.
+    return F.format_number(F.round(x, 2) + F.lit(0.0), 2)

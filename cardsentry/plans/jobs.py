@@ -11,6 +11,7 @@ with an ``availableNow`` trigger over the table read as a stream.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from cardsentry import schemas as S
 from cardsentry.functions import utc_date
 from cardsentry.operators import evidence, traffic, tuning
+from cardsentry.operators import rule_list as RL
 from cardsentry.operators import reports as RP
 from cardsentry.operators import rules as R
 from cardsentry.plans import batch as B
 from cardsentry.session import fresh_work_dir, prepare_session, spread
 from cardsentry.sources import alarms as AL
 from cardsentry.sources import transactions as TX
-from cardsentry.streaming import dashboard
+from cardsentry.streaming import dashboard, rule_stream
 from cardsentry.streaming import jobs as SJ
 from cardsentry.streaming import sources as SS
 from cardsentry.streaming import views
@@ -263,7 +265,8 @@ def detect_alarms_incremental(spark: SparkSession, folder: str) -> DataFrame:
         today = messages.filter((F.col("broker_ts") >= F.lit(start))
                                 & (F.col("broker_ts") < F.lit(start + dt.timedelta(days=1))))
         out = f"{work}/states/day={d.isoformat()}"
-        B.detect_increment(spark, today, states, f"{work}/alarms/day={d.isoformat()}", out)
+        B.detect_increment(spark, today, states, f"{work}/alarms/day={d.isoformat()}", out,
+                           f"{work}/runs/day={d.isoformat()}")
         states = out
     if not days:
         return spark.createDataFrame([], S.ALARM_SCHEMA)
@@ -277,6 +280,14 @@ def detect_alarms_batch(spark: SparkSession, folder: str) -> DataFrame:
                                  f"{work}/rejected", f"{work}/staged")
 
 
+def detect_with_added_rule(spark: SparkSession, folder: str,
+                           rules: Sequence[RL.Rule] = (*RL.BUILT_IN, RL.RepeatedTransaction())) -> DataFrame:
+    """Batch detection over raw messages with a list of rules; alarm table and quarantine written."""
+    work = fresh_work_dir(spark, "detect-rules")
+    return B.detect_with_rules(spark, _txn_messages(spark, folder), rules, f"{work}/alarms",
+                               f"{work}/rejected", f"{work}/staged")
+
+
 def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """How the alarms of batch detection change once amounts sent as text are repaired."""
     work = fresh_work_dir(spark, "replay-quarantine")
@@ -445,6 +456,35 @@ TXN_METRICS_SCHEMA = ("transaction_count bigint, normal_count bigint, anomaly_co
                       "total_amount double, mean_amount double")
 
 
+def update_live_rules(spark: SparkSession, folder: str,
+                      at: dt.datetime = dt.datetime(2026, 2, 8, tzinfo=dt.timezone.utc),
+                      rules: Sequence[RL.Rule] = (RL.LimitExceeded(), RL.AmountZscore(5.0), RL.HighFrequency(),
+                                                  RL.ImpossibleTravel(2000.0), RL.UnusualLocation())) -> DataFrame:
+    """Alarms of a running detector whose thresholds change at a time, with what it has learnt kept.
+
+    The first detector stops before the earliest message from ``at`` on; the second one starts
+    from its card states, with ``rules``, and goes on from there.
+    """
+    work = fresh_work_dir(spark, "update-rules")
+    cut = (read_table(spark, folder, "txn_messages").where(F.col("broker_ts") >= F.lit(at))
+           .agg(F.min("seq")).first()[0])
+    raw = SS.transaction_stream(spark, table_path(spark, folder, "txn_messages"), partitions=_cores(spark))
+    SJ.await_all([SJ.start_decoder(raw, f"{work}/staged", f"{work}/checkpoints", AVAILABLE_NOW)])
+    rows = SJ.staged_stream(spark, f"{work}/staged").withColumn("ts_us", F.unix_micros("ts"))
+    before = rows if cut is None else rows.where(F.col("seq") < cut)
+    SJ.await_all([rule_stream.start_rules(before, RL.BUILT_IN, f"{work}/alarms-1", f"{work}/checkpoints/detector-1",
+                                          AVAILABLE_NOW)])
+    first = rule_stream.read_alarms(spark, f"{work}/alarms-1").select(F.lit(1).alias("detector"), "*")
+    if cut is None:
+        return first
+    rule_stream.saved_states(spark, f"{work}/checkpoints/detector-1").write.parquet(f"{work}/states")
+    states = spark.readStream.schema(rule_stream.STATES).parquet(f"{work}/states")
+    SJ.await_all([rule_stream.start_rules(rows.where(F.col("seq") >= cut), rules, f"{work}/alarms-2",
+                                          f"{work}/checkpoints/detector-2", AVAILABLE_NOW, states)])
+    return first.unionByName(rule_stream.read_alarms(spark, f"{work}/alarms-2", rules).select(
+        F.lit(2).alias("detector"), "*"), allowMissingColumns=True)
+
+
 def stream_alarm_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return _view_job(spark, folder, "alarm-metrics", SJ.start_alarm_metrics, "alarm_messages",
                      _schema(ALARM_METRICS_SCHEMA))
@@ -522,3 +562,8 @@ def live_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     SJ.await_all(dashboard.start_dashboard(txns, alarms, table_path(spark, folder, "alarm_docs"), work,
                                            AVAILABLE_NOW, AVAILABLE_NOW))
     return dashboard.read_panels(spark, work)
+
+
+def headline_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's figures on alarms and transactions as formatted texts."""
+    return dashboard.headline_figures(live_dashboard(spark, folder))

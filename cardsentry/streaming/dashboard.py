@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardsentry.functions import money_text, score_text
 from cardsentry.operators import reports as RP
 from cardsentry.sources.alarms import classify_alarm_messages
 from cardsentry.sources.transactions import classify_messages
@@ -145,3 +146,12 @@ def read_panels(spark: SparkSession, work: str) -> DataFrame:
     mean = rows.agg(F.coalesce(F.try_divide(total("total_amount"), total("transaction_count")), F.lit(0.0)).alias("mean"))
     return (rows.filter("not (panel = 'transactions' and item = 'total_amount')").unionByName(missing)
             .unionByName(_entries(mean, "transactions", F.lit("mean_amount"), F.col("mean"))))
+
+
+def headline_figures(panels: DataFrame) -> DataFrame:
+    """(item, text): the single figures of the panels on alarms and transactions, as people read them."""
+    item, value = F.col("item"), F.col("value")
+    text = (F.when(item.isin("money_at_risk", "mean_amount"), money_text(value))
+            .when(item == "max_abs_zscore", score_text(value))
+            .otherwise(value.cast("decimal(38,0)").cast("string")))
+    return panels.where(F.col("panel").isin("alarms", "transactions")).select("item", text.alias("text"))

@@ -79,3 +79,16 @@ def test_panels_stay_current_across_a_restart(spark, data_root, tmp_path, drop_c
 def test_figures_are_zero_before_anything_was_read(spark, tmp_path):
     found = shown(dashboard.read_panels(spark, str(tmp_path / "none")))
     assert set(found.values()) == {0.0} and len(found) == 9
+
+
+def test_figures_read_as_people_write_them(spark):
+    # Made-up figures.
+    values = {"money_at_risk": 1234567.8, "mean_amount": -5.0, "max_abs_zscore": 1215.9, "alarm_count": 12045.0,
+              "transaction_count": 3e15, "unique_cards": 0.0}
+    rows = [("alarms", item, value) for item, value in values.items()]
+    rows += [("history_total", "stored_alarm_count", 5.0), ("transactions", "mean_amount", -0.001),
+             ("alarms", "money_at_risk", 1e21)]
+    found = dashboard.headline_figures(spark.createDataFrame(rows, "panel string, item string, value double"))
+    assert [r.text for r in found.collect()] == [
+        "$1,234,567.80", "$-5.00", "1215.90", "12045", "3000000000000000", "0", "$0.00",
+        "$1,000,000,000,000,000,000,000.00"]
