@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cardsentry import schemas as S
 from cardsentry.functions import utc_date
-from cardsentry.operators import evidence, traffic, tuning
+from cardsentry.operators import evidence, review, traffic, tuning
 from cardsentry.operators import rule_list as RL
 from cardsentry.operators import reports as RP
 from cardsentry.operators import rules as R
@@ -222,6 +222,26 @@ def alarm_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return evidence.alarm_evidence(_card_txns(spark, folder))
 
 
+def fraud_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive's alarms gathered into cases by owner and time."""
+    return review.fraud_cases(_card_txns(spark, folder))
+
+
+def correct_late_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarms that late arrivals caused or hid; the corrected alarm table is written."""
+    work = fresh_work_dir(spark, "corrected-alarms")
+    archive = _card_txns(spark, folder)
+    B.write_alarm_table(review.alarms_in_event_order(archive), f"{work}/corrected")
+    B.write_alarm_table(R.all_alarms(archive), f"{work}/arrival")
+    return review.order_differences(B.read_alarm_table(spark, f"{work}/arrival"),
+                                    B.read_alarm_table(spark, f"{work}/corrected"))
+
+
+def compromise_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Where cards were used before they first travelled impossibly fast."""
+    return review.compromise_areas(_card_txns(spark, folder))
+
+
 CARD_RULE_STATE_COLUMNS = ["card_id", "amount_history", "recent_times", "last_seq", "last_ts",
                            "last_lat", "last_lon", "place_count"]
 
