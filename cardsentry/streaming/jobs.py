@@ -53,14 +53,14 @@ def start_detection(messages: DataFrame, alarm_path: str, quarantine_path: str,
 
 def decoded_alarm_stream(messages: DataFrame, drop_copies: bool = True) -> DataFrame:
     """Readable alarms of a raw alarm stream, each seq once."""
-    decoded = classify_alarm_messages(unique_messages(messages, drop_copies)).filter("valid")
-    return decoded.select(*S.DECODED_ALARM_COLUMNS)
+    decoded = classify_alarm_messages(messages).filter("valid")
+    return unique_messages(decoded.select(*S.DECODED_ALARM_COLUMNS), drop_copies)
 
 
 def decoded_transaction_stream(messages: DataFrame, drop_copies: bool = True) -> DataFrame:
     """Valid transactions of a raw transaction stream, each seq once."""
-    valid = classify_messages(unique_messages(messages, drop_copies)).filter(F.col("reason").isNull())
-    return valid.select(*S.TRANSACTION_COLUMNS)
+    valid = classify_messages(messages).filter(F.col("reason").isNull())
+    return unique_messages(valid.select(*S.TRANSACTION_COLUMNS), drop_copies)
 
 
 def start_alarm_store(messages: DataFrame, history_path: str, quarantine_path: str,
@@ -238,10 +238,11 @@ def start_decoder(messages: DataFrame, staged_path: str, checkpoint_dir: str,
     from cardsentry.plans.batch import REJECTED, VALID
 
     valid = F.col("reason").isNull()
-    staged = classify_messages(unique_messages(messages, drop_copies)).select(
+    # Copies go after parsing, so that their shuffle carries typed columns instead of the raw text.
+    staged = unique_messages(classify_messages(messages).select(
         F.when(valid, F.lit(VALID)).otherwise(F.lit(REJECTED)).alias("outcome"),
         "seq", F.when(~valid, F.col("msg_value")).alias("msg_value"),
-        *[c for c in STAGED_COLUMNS if c not in ("seq", "msg_value")])
+        *[c for c in STAGED_COLUMNS if c not in ("seq", "msg_value")]), drop_copies)
     return (_writer(staged, f"{checkpoint_dir}/decoder", trigger or {"processingTime": "5 seconds"})
             .format("parquet").partitionBy("outcome").option("path", staged_path).start())
 
