@@ -11,14 +11,16 @@ with an ``availableNow`` trigger over the table read as a stream.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry import schemas as S
 from cardsentry.functions import utc_date
-from cardsentry.operators import evidence, review, traffic, tuning
+from cardsentry.operators import evidence, fraud_model, review, traffic, tuning
 from cardsentry.operators import rule_list as RL
 from cardsentry.operators import reports as RP
 from cardsentry.operators import rules as R
@@ -26,7 +28,7 @@ from cardsentry.plans import batch as B
 from cardsentry.session import fresh_work_dir, prepare_session, spread
 from cardsentry.sources import alarms as AL
 from cardsentry.sources import transactions as TX
-from cardsentry.streaming import dashboard, rule_stream
+from cardsentry.streaming import compaction, dashboard, rule_stream
 from cardsentry.streaming import jobs as SJ
 from cardsentry.streaming import sources as SS
 from cardsentry.streaming import views
@@ -138,6 +140,24 @@ def consolidate_alarm_history(spark: SparkSession, folder: str) -> DataFrame:
     return B.consolidate_history(spark, _alarm_docs(spark, folder), _decoded_alarms(spark, folder), path)
 
 
+def compact_alarm_history(spark: SparkSession, folder: str, slices: int = 12) -> DataFrame:
+    """Alarms and data files per date of a history whose small files were merged while the store appended.
+
+    The alarm topic is replayed in ``slices`` micro-batches, in arrival order.
+    """
+    work = fresh_work_dir(spark, "compacted-history")
+    read_table(spark, folder, "alarm_messages").repartitionByRange(slices, "seq").write.parquet(f"{work}/topic")
+    history = compaction.CompactedHistory(spark, f"{work}/history")
+    store = history.start_store(SS.alarm_stream(spark, f"{work}/topic", max_files_per_trigger=1), AVAILABLE_NOW)
+    while not store.awaitTermination(1):
+        history.merge()
+        history.remove_merged()
+    while history.merge():
+        pass
+    history.remove_merged(keep_seconds=0)
+    return history.files_per_date()
+
+
 def encode_alarms(spark: SparkSession, folder: str) -> DataFrame:
     """Archive alarms as unkeyed topic messages, written to a topic folder and read back."""
     path = f"{fresh_work_dir(spark, 'topic')}/alarms"
@@ -222,6 +242,23 @@ def alarm_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return evidence.alarm_evidence(_card_txns(spark, folder))
 
 
+def train_fraud_model(spark: SparkSession, folder: str, training_share: float = 0.7) -> DataFrame:
+    """Fraud scores of the later transactions, by a model trained on the labels of the earlier ones.
+
+    Without both labels in the training part there is no model, and scores are null.
+    """
+    work = fresh_work_dir(spark, "fraud-model")
+    fraud_model.transaction_features(_card_txns(spark, folder)).write.parquet(f"{work}/features")
+    rows = spark.read.parquet(f"{work}/features")
+    first = fraud_model.seq_at_rank(rows, math.floor(rows.count() * Decimal(str(training_share))))
+    if first is None:
+        return rows.limit(0).select("seq", "card_id", F.lit(None).cast("double").alias("score"))
+    later = rows.where(F.col("seq") >= first)
+    if not fraud_model.train(rows.where(F.col("seq") < first), f"{work}/model"):
+        return later.select("seq", "card_id", F.lit(None).cast("double").alias("score"))
+    return fraud_model.score(later, f"{work}/model")
+
+
 def fraud_cases(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's alarms gathered into cases by owner and time."""
     return review.fraud_cases(_card_txns(spark, folder))
