@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from cardsentry import schemas as S
 from cardsentry.operators import scoring as SC
 from cardsentry.operators.fold import burst_rows, fold_rows, sorted_by_card
+from cardsentry.operators.place_chunks import scored_chunks
 from cardsentry.operators.resume import resume_states
-from cardsentry.operators.skew import DEFAULT_ROWS_PER_CHUNK, burst_segments, chunk_size
+from cardsentry.operators.skew import (DEFAULT_ROWS_PER_CHUNK, assign_chunks, burst_segments, busy_cards,
+                                       chunk_size)
 
 LIMIT_COLUMNS = ["card_id", "seq", "ts", "attempted_amount", "available_limit"]
 ZSCORE_COLUMNS = ["card_id", "seq", "ts", "amount", "window_mean", "window_std", "z_score",
@@ -27,9 +29,17 @@ TRAVEL_COLUMNS = ["card_id", "seq", "ts", "speed_kmh", "prev_lat", "prev_lon", "
 PLACE_COLUMNS = ["card_id", "seq", "ts", "cur_lat", "cur_lon", "frequent_locations", "note"]
 
 
-def _folded(card_txns: DataFrame) -> DataFrame:
-    txns = SC.normalize_card_txns(card_txns).select("card_id", "seq", "ts_us", "lat", "lon")
-    return fold_rows(sorted_by_card(txns))
+def _places(card_txns: DataFrame, rows_per_chunk: int | None) -> DataFrame:
+    size = chunk_size(card_txns, rows_per_chunk)
+    txns = SC.normalize_card_txns(card_txns, by_card=size is None).select("card_id", "seq", "ts_us", "lat", "lon")
+    if size is None:
+        return fold_rows(sorted_by_card(txns))
+    rows, busy = assign_chunks(txns, size)
+    busy = F.broadcast(busy.select("card_id"))
+    columns = [*txns.columns, "frequent_count", "place_alarm"]
+    others = fold_rows(sorted_by_card(rows.join(busy, "card_id", "left_anti")))
+    split, _ = scored_chunks(rows.join(busy, "card_id", "left_semi"))
+    return others.select(*columns).unionByName(split.select(*columns))
 
 
 def limit_exceeded(card_txns: DataFrame) -> DataFrame:
@@ -94,9 +104,12 @@ def impossible_travel(card_txns: DataFrame,
     return SC.explode_alarms(scored, [SC.travel_hit]).select(TRAVEL_COLUMNS)
 
 
-def unusual_location(card_txns: DataFrame) -> DataFrame:
-    """More than 50 km from every frequent place (3+ visits) the card has learnt."""
-    return SC.explode_alarms(_folded(card_txns), [SC.place_hit]).select(PLACE_COLUMNS)
+def unusual_location(card_txns: DataFrame, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """More than 50 km from every frequent place (3+ visits) the card has learnt.
+
+    Very busy cards are scored in chunks side by side (see ``place_chunks``).
+    """
+    return SC.explode_alarms(_places(card_txns, rows_per_chunk), [SC.place_hit]).select(PLACE_COLUMNS)
 
 
 def scored_transactions(card_txns: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -104,13 +117,34 @@ def scored_transactions(card_txns: DataFrame, keep: list[str] | None = None) ->
     return SC.score(SC.normalize_card_txns(card_txns), keep=keep)
 
 
-def all_alarms(card_txns: DataFrame) -> DataFrame:
-    """All five rules over the archive, merged: one row per alarm, no de-duplication."""
-    return SC.explode_alarms(scored_transactions(card_txns)).select(S.ALARM_COLUMNS)
-
+def all_alarms(card_txns: DataFrame, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """All five rules over the archive, merged: one row per alarm, no de-duplication.
 
-def alarms_from_transactions(txns: DataFrame, lateness: bool = False) -> DataFrame:
-    """All five rules over flat transactions (``lat``/``lon`` columns), e.g. decoded messages."""
+    Cards are scored in one pass for all rules. Only very busy ones are scored rule by rule,
+    since each rule has its own way of splitting a card.
+    """
+    size = chunk_size(card_txns, rows_per_chunk)
+    if size is None:
+        return SC.explode_alarms(scored_transactions(card_txns)).select(S.ALARM_COLUMNS)
+    busy = F.broadcast(busy_cards(card_txns, size))
+    alarms = SC.explode_alarms(scored_transactions(card_txns.join(busy, "card_id", "left_anti")))
+    split = card_txns.join(busy, "card_id", "left_semi")
+    for scored, hit in [(SC.normalize_card_txns(split, by_card=False), SC.limit_hit),
+                        (_history(split, size), SC.zscore_hit), (_bursts(split, size), SC.burst_hit),
+                        (_legs(split, size), SC.travel_hit), (_places(split, size), SC.place_hit)]:
+        alarms = alarms.unionByName(SC.explode_alarms(scored, [hit]))
+    return alarms.select(S.ALARM_COLUMNS)
+
+
+def alarms_from_transactions(txns: DataFrame, lateness: bool = False,
+                             rows_per_chunk: int | None = None) -> DataFrame:
+    """All five rules over flat transactions (``lat``/``lon`` columns), e.g. decoded messages.
+
+    With ``rows_per_chunk``, very busy cards are split as in :func:`all_alarms`, which reads
+    the transactions several times: store them first. Lateness is not given then.
+    """
+    if not lateness and chunk_size(txns, rows_per_chunk) is not None:
+        return all_alarms(txns.withColumn("location", F.struct("lat", "lon")), rows_per_chunk)
     scored = SC.score(SC.normalize_transactions(txns), lateness=lateness)
     extra = ["lateness_seconds"] if lateness else None
     return SC.explode_alarms(scored, extra=extra)
@@ -151,10 +185,17 @@ def card_rule_state(card_txns: DataFrame) -> DataFrame:
     return card_states(SC.normalize_card_txns(card_txns))
 
 
-def known_locations(card_txns: DataFrame) -> DataFrame:
-    """Each card's remembered places, in list order, with their visit counts."""
-    states = card_rule_state(card_txns)
-    return states.select("card_id", F.posexplode("places").alias("pos", "place")).select(
+def known_locations(card_txns: DataFrame, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Each card's remembered places, in list order, with their visit counts (busy cards split)."""
+    size = chunk_size(card_txns, rows_per_chunk)
+    busy = None if size is None else F.broadcast(busy_cards(card_txns, size))
+    others = card_txns if busy is None else card_txns.join(busy, "card_id", "left_anti")
+    places = card_rule_state(others).select("card_id", "places")
+    if busy is not None:
+        txns = SC.normalize_card_txns(card_txns.join(busy, "card_id", "left_semi"), by_card=False)
+        rows, _ = assign_chunks(txns.select("card_id", "seq", "lat", "lon"), size)
+        places = places.unionByName(scored_chunks(rows)[1])
+    return places.select("card_id", F.posexplode("places").alias("pos", "place")).select(
         "card_id",
         (F.col("pos") + 1).cast("int").alias("position"),
         F.col("place.lat").alias("lat"),

@@ -46,6 +46,11 @@ def chunk_size(card_txns: DataFrame, rows_per_chunk: int | None) -> int | None:
     return size if largest > size else None
 
 
+def busy_cards(card_txns: DataFrame, size: int) -> DataFrame:
+    """The cards with more rows than ``size``, as :func:`chunk_size` gave it: few enough to broadcast."""
+    return card_txns.groupBy("card_id").count().where(F.col("count") > size).select("card_id")
+
+
 def assign_chunks(txns: DataFrame, rows_per_chunk: int) -> tuple[DataFrame, DataFrame]:
     """Add ``chunk``: an even split of each busy card's seq range, 0 for other cards.
 
