@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted wire form: date, 'T', time, optional 1-6 digit fraction, optional Z or +-HH:MM.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
-_HAS_ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
+_OFFSET = r"[+-]([01]\d|2[0-3]):[0-5]\d"
+ISO_INSTANT_PATTERN = rf"^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?(Z|{_OFFSET})?\z"
 
 
 def parse_iso_instant(text: Column) -> Column:
@@ -16,9 +16,15 @@ def parse_iso_instant(text: Column) -> Column:
     The shape is checked first, so bare years or epoch digits are refused even
     though Spark's cast would take them; impossible dates fail the cast and
     give null. A string with no zone is read as UTC whatever the session zone.
+    Spark's cast takes offsets up to 18 hours; longer ones are subtracted here.
     """
-    zoned = F.when(text.rlike(_HAS_ZONE_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(zoned))
+    long_offset = text.rlike(r"[+-](1[89]|2\d):\d{2}\z")
+    local = F.try_to_timestamp(F.regexp_replace(text, r".{6}\z", "Z"))
+    minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
+    east = F.when(F.substring(text, -6, 1) == "+", minutes).otherwise(-minutes)
+    shifted = F.timestamp_micros(F.unix_micros(local) - east * 60_000_000)
+    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.when(long_offset, shifted).otherwise(F.try_to_timestamp(zoned)))
 
 
 def epoch_micros(ts: Column) -> Column:

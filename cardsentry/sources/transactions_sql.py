@@ -6,11 +6,11 @@ their own names; tests run it next to the Spark job and compare results.
 
 def iso_instant_sql(text: str) -> str:
     """The instant named by an ISO-8601 string column, or NULL: shape checked first,
-    no zone read as UTC, impossible dates and times and offsets beyond 18 hours refused."""
+    no zone read as UTC, impossible dates, times and offsets refused."""
     return rf"""CASE WHEN regexp_full_match({text},
                 '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?(Z|[+-]\d{{2}}:\d{{2}})?')
                 AND substr({text}, 12, 2) < '24'
-                AND NOT regexp_matches({text}, '[+-](19|[2-9]\d):\d{{2}}$|[+-]18:(0[1-9]|[1-5]\d)$')
+                AND NOT regexp_matches({text}, '[+-](2[4-9]|[3-9]\d):\d{{2}}$|[+-]\d{{2}}:[6-9]\d$')
               THEN TRY_CAST(CASE WHEN regexp_matches({text}, '(Z|[+-]\d{{2}}:\d{{2}})$') THEN {text}
                                  ELSE {text} || 'Z' END AS TIMESTAMPTZ) END"""
 

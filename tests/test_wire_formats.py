@@ -5,15 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import duckdb
 import pytest
 from compare import assert_same_rows, spark_rows
+from pyspark.sql import functions as F
 from tables import folder
 
 from cardsentry import schemas as S
+from cardsentry.functions import parse_iso_instant
 from cardsentry.operators import rules as R
 from cardsentry.plans import jobs
 from cardsentry.sources import alarms as AL
 from cardsentry.sources import transactions as TX
+from cardsentry.sources.transactions_sql import iso_instant_sql
 
 # Made-up messages for the test, one per decoding outcome.
 GOOD = {"card_id": "CARD_7", "user_id": "USER_3", "location": {"lat": 48.1, "lon": 11.6},
@@ -144,3 +148,17 @@ def test_route_topics_marks_every_message(spark, data_root):
     txn = spark.read.parquet(f"{path}/txn_messages.parquet").select("seq").distinct().count()
     alarm = spark.read.parquet(f"{path}/alarm_messages.parquet").select("seq").distinct().count()
     assert counts == {S.TRANSACTION_TOPIC: txn, S.ALARM_TOPIC: alarm}
+
+
+def test_offsets_of_any_hour(spark):
+    """Times with offsets that few zones have, in Spark and in the reference SQL."""
+    expected = {"2026-02-03T04:05:06+18:00": "2026-02-02 10:05:06", "2026-02-03T04:05:06.5+23:59": "2026-02-02 04:06:06.5",
+                "2026-02-03T04:05:06-18:30": "2026-02-03 22:35:06", "2026-02-03T04:05:06-19:00": "2026-02-03 23:05:06",
+                "2026-02-03T04:05:06+24:00": None, "2026-02-03T04:05:06+10:60": None, "2026-02-30T04:05:06+19:00": None,
+                "2026-02-03T24:05:06+19:00": None, "2026-02-03T04:05:06+01:00": "2026-02-03 03:05:06"}
+    rows = spark.createDataFrame([(t,) for t in expected], "t string").select("t", F.unix_micros(parse_iso_instant(F.col("t"))))
+    want = {t: None if at is None else int(dt.datetime.fromisoformat(at + "+00:00").timestamp() * 1_000_000)
+            for t, at in expected.items()}
+    assert dict(map(tuple, rows.collect())) == want
+    for text, micros in want.items():
+        assert duckdb.execute(f"SELECT epoch_us({iso_instant_sql('t')}) FROM (SELECT ? AS t)", [text]).fetchone()[0] == micros
