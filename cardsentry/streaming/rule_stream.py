@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cardsentry import schemas as S
 from cardsentry.operators import rule_list as RL
+from cardsentry.streaming.card_rows import start_and_rows
 
 STATES = "card_id string, states string"
 
@@ -34,15 +35,14 @@ def stream_alarms_of_rules(txns: DataFrame, rules: Sequence[RL.Rule] = RL.BUILT_
     schema = RL.hit_schema(rules)
 
     def step(key: tuple[str], frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True)
-        given = rows["states"].dropna()
-        saved = state.get[0] if state.exists else given.iloc[0] if len(given) else "{}"
+        given, slices = start_and_rows(frames, "states")
+        saved = state.get[0] if state.exists else given or "{}"
         scorer = RL.CardScorer(rules, json.loads(saved))
-        new = rows[rows["states"].isna()].sort_values("seq", kind="stable")
-        hits = [hit for txn in RL.transactions(new) for hit in scorer.score(txn)]
+        for rows in slices:
+            hits = [hit for txn in RL.transactions(rows.assign(card_id=key[0])) for hit in scorer.score(txn)]
+            if hits:
+                yield RL.hits_frame(hits, schema.names)
         state.update((json.dumps(scorer.save()),))
-        if hits:
-            yield RL.hits_frame(hits, schema.names)
 
     rows = txns.select(*RL.Transaction._fields, F.lit(None).cast("string").alias("states"))
     if start is not None:
