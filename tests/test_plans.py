@@ -7,6 +7,8 @@ from tables import folder
 
 from cardsentry.operators import reports as RP
 from cardsentry.operators import rules as R
+from cardsentry.operators.rule_list import alarms_of_rules
+from cardsentry.operators.scoring import normalize_card_txns
 from cardsentry.sources import alarms as AL
 
 
@@ -30,6 +32,16 @@ def test_all_rules_share_one_card_exchange(tables):
     assert "Union" not in text
 
 
+def test_copies_go_in_the_order_that_the_rules_need(tables):
+    """A very busy card's rows are sorted once and never gathered in a table of different rows."""
+    archive = tables["card_txns"]
+    listed = alarms_of_rules(normalize_card_txns(archive))
+    for df in (R.all_alarms(archive), listed, R.alarms_from_transactions(archive.select("*", "location.*"))):
+        text = plan(df)
+        assert "Aggregate" not in text
+        assert text.count("Sort [") == 1
+
+
 def test_window_rules_stay_in_the_jvm(tables):
     for df in (R.amount_zscore(tables["card_txns"]), R.impossible_travel(tables["card_txns"]),
                R.limit_exceeded(tables["card_txns"])):
