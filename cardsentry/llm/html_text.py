@@ -1,11 +1,11 @@
 """Main text of web pages, by markup and by differencing pages of one host.
 
 A page is cut into lines at its block elements, leaving out what its markup names as
-navigation, advert, form and the like. If the page marks its article, that is the
-text. If not, what it shares with a neighbour is page furniture: the page is aligned
-with the page of the same host nearest to it by URL path, by longest common
-subsequence of their lines, and the shared lines are deleted. Pages of a host with
-the same lines count as one, so a copy never deletes a page's own text.
+navigation, advert, form and the like. What it shares with a neighbour is page
+furniture: every page is aligned with the page of the same host nearest to it by URL
+path, by longest common subsequence of their lines, and the shared lines are deleted,
+unless the page marks them as part of its article. Pages of a host with the same lines
+count as one, so a copy never deletes a page's own text.
 
 A null html or url counts as empty; a page without text gives an empty one. Equal
 rows get equal results. Other columns are ignored.
@@ -98,14 +98,20 @@ class _Lines(HTMLParser):
             self.text.append(data)
 
 
-def page_lines(html: str | None) -> tuple[list[str], bool]:
-    """The page's lines, and whether they are those of an article that it marks."""
+def marked_lines(html: str | None) -> list[tuple[str, bool]]:
+    """The page's lines, each with whether it stands in an article that the page marks."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    article = [line for line, inside in parser.lines if inside]
-    return (article, True) if article else ([line for line, _ in parser.lines], False)
+    return parser.lines
+
+
+def page_lines(html: str | None) -> tuple[list[str], bool]:
+    """What a page's markup alone says: the lines of its article and True, or all its lines and False."""
+    lines = marked_lines(html)
+    article = [line for line, inside in lines if inside]
+    return (article, True) if article else ([line for line, _ in lines], False)
 
 
 def _common_lengths(a: Sequence[int], b: Sequence[int]) -> np.ndarray:
@@ -142,17 +148,18 @@ def shared_lines(a: Sequence[int], b: Sequence[int]) -> list[int]:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """page_id, url, host, path, lines, whether they are a marked article, and their digests."""
+    """page_id, url, host, path, lines, whether each is marked as part of the article, and their digests."""
     rows = pages.select("page_id", "url", "html")
     types = {f.name: f.dataType.simpleString() for f in rows.schema}
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            lines, marked = zip(*map(page_lines, frame["html"]), strict=True) if len(frame) else ((), ())
+            found = [marked_lines(html) for html in frame["html"]]
+            lines, marked = ([[line[i] for line in page] for page in found] for i in (0, 1))
             digests = [[xxhash.xxh3_64_intdigest(x) - 2**63 for x in page] for page in lines]
             yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "lines": lines,
                                 "marked": marked, "digests": digests})
-    return (rows.mapInPandas(run, f"page_id {types['page_id']}, url string, lines array<string>, marked boolean, "
+    return (rows.mapInPandas(run, f"page_id {types['page_id']}, url string, lines array<string>, marked array<boolean>, "
                                   "digests array<long>")
             .withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url")))
             .withColumn("page_key", F.xxhash64("digests")))
@@ -190,17 +197,17 @@ def _shared(mine: pd.Series, others: pd.Series) -> pd.Series:
 def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and the main text of every page, a line for each block."""
     parsed = stored(parse_pages(pages), "page-lines")
-    open_pages = parsed.where(~F.col("marked"))
     lines_of = parsed.groupBy("host", "page_key").agg(F.first("digests").alias("digests"))
-    wanted = open_pages.select("host", "page_key").distinct()
-    pairs = url_neighbours(parsed).join(wanted, ["host", "page_key"])
-    shared = (pairs.join(lines_of, ["host", "page_key"])
+    shared = (url_neighbours(parsed).join(lines_of, ["host", "page_key"])
               .join(lines_of.toDF("host", "other_key", "others"), ["host", "other_key"])
               .select("host", "page_key", _shared("digests", "others").alias("shared")))
-    own = F.filter("lines", lambda _, i: ~F.array_contains(F.coalesce("shared", F.array().cast("array<int>")), i))
-    text = F.array_join(own, "\n").alias("text")
-    return (open_pages.join(shared, ["host", "page_key"], "left").select("page_id", "url", text)
-            .unionByName(parsed.where("marked").select("page_id", "url", F.array_join("lines", "\n").alias("text"))))
+    # Only the lines to delete are joined with the texts: where they are few, no text is shuffled.
+    furniture = stored(parsed.select("host", "page_key", "marked").distinct().join(shared, ["host", "page_key"])
+                       .select("host", "page_key", "marked", F.filter("shared", lambda i: ~F.get("marked", i)).alias("deleted"))
+                       .where(F.size("deleted") > 0), "page-furniture")
+    own = F.filter("lines", lambda _, i: ~F.array_contains(F.coalesce("deleted", F.array().cast("array<int>")), i))
+    return (parsed.join(furniture, ["host", "page_key", "marked"], "left")
+            .select("page_id", "url", F.array_join(own, "\n").alias("text")))
 
 
 def main_text_report(pages: DataFrame) -> DataFrame:

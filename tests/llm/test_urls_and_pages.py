@@ -65,3 +65,11 @@ def test_unmarked_pages_lose_what_they_share_with_their_neighbour(spark):
     assert got == [(0, "First\ntext"), (1, "Second"), (2, "Second"), (3, "Home\nAbout us\nAlone\nAll the best"), (4, ""),
                    (5, article), (5, article)]
     assert P.main_text_report(pages.limit(0)).count() == 0
+
+
+def test_lines_around_a_marked_article_are_compared_with_the_neighbour_too(spark):
+    def page(own, article):
+        return f"<div>Home</div><div>{own}</div><article><p>Same start<p>{article}</article><div>All the best</div>"
+    rows = [(0, "http://h.com/a/1", page("A summary", "One")), (1, "http://h.com/a/2", page("Another", "Two"))]
+    got = {r.page_id: r.text for r in P.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: "A summary\nSame start\nOne", 1: "Another\nSame start\nTwo"}
