@@ -3,8 +3,10 @@
 A document is the set of its word shingles; two documents link when their sets' Jaccard
 similarity reaches a threshold. All links between different sets are found, none by chance:
 
-1. Equal sets become one. Shingles are put in one order for all sets, roughly rarest first,
-   and of each set only the leading shingles are listed that a linked set must share.
+1. Equal sets become one. What no other set has can't be shared, so sets with too many shingles
+   of their own are left out; a fixed part of all shingles shows that for most sets. The
+   shingles of the others are put in one order, those in the fewest sets first, and of each
+   set only the leading shingles are listed that a linked set must share.
 2. Similar sets are gathered into groups: each set is compared with the foremost set of each
    leading shingle, and what links is one group.
 3. The token-group matrix holds the union of each group's leading shingles, each with the most
@@ -34,7 +36,7 @@ from cardsentry.llm.components import connected_components
 
 SHINGLE_WORDS = 3
 MIN_PERCENT = 90
-_BUCKETS = 1 << 18
+_SAMPLED = 5  # one shingle in so many, chosen by its hash, tells whether a set can link at all
 _SPARE = 50  # leading lists are longer than they must be by one and this part of the set, which sharpens the bounds
 _PAIRS_A_PART = 500
 _MAX_SENT_IDS = 2_000_000
@@ -71,40 +73,45 @@ def shingle_sets(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFr
     return texts.select("text").mapInArrow(run, "digest binary, shingles array<long>")
 
 
-def bucket_counts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
-    """How many shingles of all documents fall into each of a fixed number of buckets."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_BUCKETS, dtype=np.int64)
-        for batch in batches:
-            for hashes in _sets(batch, shingle_words):
-                np.add.at(counts, hashes & (_BUCKETS - 1), 1)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"bucket": used.astype(np.int32), "n": counts[used]})
-    totals = np.zeros(_BUCKETS, dtype=np.int64)
-    for bucket, n in docs.select("text").mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).collect():
-        totals[bucket] = n
-    return totals
-
-
-def leading_shingles(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """doc_id, a number for each row, the size and digest of its set, and its leading shingles,
-    rarest bucket first: enough that linked sets have some of them in common."""
-    counts = bucket_counts(docs, shingle_words)
+def sampled_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """doc_id, a number for each row, the size and digest of its set, and those of its shingles that are sampled."""
     rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
 
-    def first(hashes: np.ndarray) -> np.ndarray:
-        order = np.lexsort((hashes, counts[hashes & (_BUCKETS - 1)]))
-        return hashes[order[:len(hashes) + (-percent * len(hashes)) // 100 + 2 + len(hashes) // _SPARE]]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = _sets(batch, shingle_words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row"), pa.array([len(s) for s in sets], pa.int32()),
-                 _digests(sets), pa.array([first(s) for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "row", "n", "digest", "leading"])
+                 _digests(sets), pa.array([s[s % _SAMPLED == 0] for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "row", "n", "digest", "sample"])
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, row long, n int, digest binary, leading array<long>")
+    return rows.mapInArrow(run, f"doc_id {kind}, row long, n int, digest binary, sample array<long>")
+
+
+def sets_that_may_link(sampled: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+    """(digest, row, doc_id, n): the first row of each different set, without sets that have too much of their own."""
+    firsts = (sampled.where("n > 0").groupBy("digest").agg(F.min(F.struct("row", "doc_id", "n")).alias("first"))
+              .select(F.xxhash64("digest").alias("key"), "digest", "first.*"))
+    own = (sampled.select(F.xxhash64("digest").alias("key"), F.explode("sample").alias("shingle"))
+           .groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("last")).where("key = last")
+           .groupBy("key").agg(F.count("*").alias("own")))
+    others = F.col("n") - F.coalesce("own", F.lit(0))
+    return firsts.join(own, "key", "left").where(others * 100 >= F.col("n") * percent).select("digest", "row", "doc_id", "n")
+
+
+def leading_shingles(sets: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+    """(a, n, place, shingle): of each of the ``sets`` (row, shingles) the leading shingles, those in the
+    fewest sets first: enough that linked sets have some in common. A set's own shingles take places, but no rows."""
+    held = sets.select("row", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    ordered = held.join(common, "shingle").groupBy("row", "n").agg(
+        F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("common"))
+    n, own = F.col("n"), F.col("n") - F.size("common")
+    length = n - F.ceil(n * percent / F.lit(100.0) - 1e-6) + 2 + F.floor(n / _SPARE)
+    return (ordered.select("row", "n", own.alias("own"),
+                           F.slice("common", 1, F.greatest(length - own, F.lit(0)).cast("int")).alias("leading"))
+            .select(F.col("row").alias("a"), "n", "own", F.posexplode("leading").alias("at", "entry"))
+            .select("a", "n", (F.col("own") + F.col("at")).alias("place"), "entry.shingle"))
 
 
 def _shared_at_least(a: Column | str, b: Column | str, percent: int) -> Column:
@@ -113,15 +120,14 @@ def _shared_at_least(a: Column | str, b: Column | str, percent: int) -> Column:
     return F.ceil(sizes.cast("long") * percent / F.lit(100.0 + percent) - 1e-6)
 
 
-def _sets_of(rows: DataFrame, firsts: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(row, shingles) for the row numbers in ``rows``, from the texts of those documents only."""
-    wanted = stored(firsts.join(rows, "row", "left_semi").select("doc_id", "digest", "row"), "wanted-sets")
-    ids = wanted.select(F.col("doc_id").alias("id")).distinct()
-    if wanted.count() <= _MAX_SENT_IDS:  # a few dozen megabytes; beyond that the texts are shuffled
+def _sets_of(firsts: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(row, shingles) for the rows in ``firsts``, from the texts of those documents only."""
+    ids = firsts.select(F.col("doc_id").alias("id")).distinct()
+    if firsts.count() <= _MAX_SENT_IDS:  # a few dozen megabytes; beyond that the texts are shuffled
         ids = F.broadcast(ids)
     texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    return stored(shingle_sets(texts, shingle_words).join(wanted.select("digest", "row"), "digest")
-                  .dropDuplicates(["row"]).select("row", "shingles"), "compared-sets")
+    return (shingle_sets(texts, shingle_words).join(firsts.select("digest", "row"), "digest")
+            .dropDuplicates(["row"]).select("row", "shingles"))
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -153,19 +159,18 @@ def _common_leading(n: Column, other_n: Column, percent: int) -> Column:
     return _shared_at_least(n, other_n, percent) - F.greatest(beyond(n), beyond(other_n))
 
 
-def set_links(docs: DataFrame, leading: DataFrame, shingle_words: int = SHINGLE_WORDS,
+def set_links(docs: DataFrame, sampled: DataFrame, shingle_words: int = SHINGLE_WORDS,
               percent: int = MIN_PERCENT) -> DataFrame:
     """(a, b): links between different sets, enough to connect all that are linked directly or through others."""
-    firsts = stored(leading.where("n > 0").groupBy("digest").agg(F.min(F.struct("row", "doc_id")).alias("first"))
-                    .select("digest", "first.*"), "different-sets")
+    sets = stored(_sets_of(stored(sets_that_may_link(sampled, percent), "sets-that-may-link"), docs, shingle_words),
+                  "shingle-sets")
 
     def compared(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "candidate-pairs")
         rows = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
-        return stored(linked(pairs, _sets_of(rows, firsts, docs, shingle_words), percent), "set-links")
+        return stored(linked(pairs, stored(sets.join(rows, "row", "left_semi"), "compared-sets"), percent), "set-links")
 
-    entries = leading.join(firsts.select("row"), "row", "left_semi").select(
-        F.col("row").alias("a"), "n", F.posexplode("leading").alias("place", "shingle"))
+    entries = stored(leading_shingles(sets, percent), "leading-shingles")
     foremost = (entries.groupBy("shingle").agg(F.min(F.struct("place", "n", "a")).alias("first"), F.count("*").alias("held"))
                 .where("held > 1").select("shingle", F.col("first.a").alias("b"), F.col("first.n").alias("b_n"),
                                           F.col("first.place").alias("b_place")))
@@ -196,12 +201,12 @@ def set_links(docs: DataFrame, leading: DataFrame, shingle_words: int = SHINGLE_
 
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id): documents linked directly or through others share the smallest of their ids."""
-    leading = stored(leading_shingles(docs, shingle_words, percent), "leading-shingles")
-    classes = connected_components(set_links(docs, leading, shingle_words, percent)).toDF("row", "class")
-    firsts = leading.where("n > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("doc_id").alias("doc_id"))
+    sampled = stored(sampled_sets(docs, shingle_words), "sampled-sets")
+    classes = connected_components(set_links(docs, sampled, shingle_words, percent)).toDF("row", "class")
+    firsts = sampled.where("n > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("doc_id").alias("doc_id"))
     named = stored(firsts.join(classes, "row", "left").withColumn("class", F.coalesce("class", "row")), "set-classes")
     ids = named.groupBy("class").agg(F.min("doc_id").alias("component_id"))
     by_set = named.join(ids, "class").select("digest", "component_id")
-    return leading.join(by_set, "digest", "left").select(
+    return sampled.join(by_set, "digest", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -70,3 +70,16 @@ def test_a_pair_side_that_is_dealt_over_parts_keeps_its_links(spark, monkeypatch
     monkeypatch.setattr(S, "_PAIRS_A_PART", 3)
     texts = list(variants(prose(8, 200), 30, 4, 8))
     assert found(documents(spark, texts)) == brute_classes(texts)
+
+
+def test_similar_texts_that_do_not_link_are_not_compared(spark, monkeypatch):
+    """Also among so many different shingles that only exact counts tell which ones few sets have."""
+    written, store = {}, S.stored
+    monkeypatch.setattr(S, "stored", lambda df, purpose: written.setdefault(purpose, []).append(store(df, purpose))
+                        or written[purpose][-1])
+    rng = random.Random(9)
+    others = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(20_000)) for _ in range(100)]
+    families = [" ".join(f"own{n}x{i}" if i % 20 == n else w for i, w in enumerate(prose(300 + base, 300).split()))
+                for base in range(15) for n in range(3)]
+    assert {c for _, c in found(documents(spark, others + families)).values()} == set(range(145))
+    assert sum(t.count() for t in written["met-groups"] + written["candidate-pairs"]) == 0
