@@ -10,8 +10,8 @@ too, only count from ``MIN_WORDS`` words on. A passage can lose the few words be
 cut and after its last one; that is why the limit lies below the 50 words it is meant to find.
 
 Words are compared with A-Z in lower case and white space ignored. Null and empty texts have
-no units. Equal rows are one document. Other columns are ignored by ``repeated_lines`` and kept
-by ``remove_lines``.
+no units. Equal rows are one document. Other columns are ignored by ``passage_occurrences`` and
+``repeated_lines`` and kept by ``remove_lines``.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.llm.common import hashed_words, range_hashes, stored
+from cardsentry.llm.common import hashed_words, range_hashes
 
 MIN_WORDS = 35
 UNIT_WORDS = 8
@@ -73,28 +73,37 @@ def hash_units(docs: DataFrame) -> DataFrame:
         run, f"doc_id {kind}, text_key long, line int, start int, end int, word int, n_words int, digest long")
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """doc_id, text_key, line, start, end and n_words of each line, or part of one, to remove, and
-    where the kept one stands (first_doc_id, first_start)."""
-    units = stored(hash_units(docs), "units")
+def passage_occurrences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Every occurrence of the passages that stand in more than one place, line by line.
+
+    doc_id, text_key, line, start, end and n_words of each line, or part of one, and where the
+    passage stands first (first_doc_id, first_start). ``kept`` tells that first occurrence from
+    the ones to remove.
+    """
     place = F.struct("doc_id", "text_key", "start")
-    firsts = (units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("digest", "first"))
-    again = (units.join(stored(firsts, "repeated"), "digest")
-             .where(place != F.col("first")).drop("digest").distinct())
-    document = Window.partitionBy("doc_id", "text_key")
+    equal = Window.partitionBy("digest")
+    repeated = (hash_units(docs).withColumn("first", F.min(place).over(equal)).withColumn("last", F.max(place).over(equal))
+                .where(F.col("first") != F.col("last")).withColumn("kept", place == F.col("first")).drop("digest", "last"))
+    # One shuffle by document serves all the steps from here on.
+    again = repeated.repartition("doc_id", "text_key").distinct()
+    document = Window.partitionBy("doc_id", "text_key", "kept")
     before = document.orderBy("word").rowsBetween(Window.unboundedPreceding, -1)
     reached = again.withColumn("reached", F.max(F.col("word") + F.col("n_words")).over(before))
     runs = reached.withColumn("run", F.sum(F.when(F.col("word") <= F.col("reached"), 0).otherwise(1)).over(
         document.orderBy("word").rowsBetween(Window.unboundedPreceding, 0)))
     end_word = F.max(F.col("word") + F.col("n_words"))
-    parts = runs.groupBy("doc_id", "text_key", "run", "line").agg(
+    parts = runs.groupBy("doc_id", "text_key", "kept", "run", "line").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), (end_word - F.min("word")).alias("n_words"),
         F.min_by("first", "word").alias("first"))
-    in_run = F.sum("n_words").over(Window.partitionBy("doc_id", "text_key", "run"))
+    in_run = F.sum("n_words").over(Window.partitionBy("doc_id", "text_key", "kept", "run"))
     return (parts.withColumn("in_run", in_run).where(F.col("in_run") >= min_words)
             .select("doc_id", "text_key", "line", "start", "end", "n_words",
-                    F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")))
+                    F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"), "kept"))
+
+
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The occurrences to remove: all but the first of each passage."""
+    return passage_occurrences(docs, min_words).where(~F.col("kept")).drop("kept")
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:

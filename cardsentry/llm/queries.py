@@ -66,8 +66,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that repeat an earlier passage, with their offsets."""
-    return line_dedup.repeated_lines(_table(spark, folder, "documents"))
+    """Every occurrence of each repeated passage, with its offsets and whether it is the one to keep."""
+    return line_dedup.passage_occurrences(_table(spark, folder, "documents"))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,14 @@ def test_part_of_a_line_goes_and_the_rest_stays(spark):
     assert [clean[i] for i in range(2, len(texts))] == texts[2:]
 
 
+def test_the_first_occurrence_is_listed_as_kept(spark):
+    passage = prose(1, 80)
+    docs = documents(spark, [f"own {passage} words", prose(2, 90), f"{prose(3, 20)} {passage}", passage])
+    found = L.passage_occurrences(docs.union(docs)).collect()
+    assert sorted((r.doc_id, r.kept, r.first_doc_id) for r in found) == [(0, True, 0), (2, False, 0), (3, False, 0)]
+    assert L.passage_occurrences(documents(spark, [prose(4, 90)]).union(documents(spark, [prose(4, 90)]))).count() == 0
+
+
 def test_spans():
     assert L.without_spans("a\nbc d\ne", [(2, 6)]) == "a\ne"
     assert L.without_spans("a\nbc d\ne", [(2, 5), (7, 8)]) == "a\nd"
