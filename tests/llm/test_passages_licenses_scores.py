@@ -52,3 +52,19 @@ def test_held_out_documents_are_ranked_by_likeness(spark):
         scores[i].loss_difference for i in held_out if i % 2)
     assert [(scores[i].n_words, scores[i].loss_difference) for i in range(80, 83)] == [(0, None)] * 3
     assert M.cross_entropy_difference(documents(spark, texts).limit(0), good).count() == 0
+
+
+def test_words_beyond_the_most_frequent_ones_count(spark, monkeypatch):
+    frequent = " ".join(f"w{i}" for i in range(M.VOCABULARY))
+    texts = [f"{frequent} " + " ".join(f"{'fine' if i % 2 == 0 else 'poor'}{(i + k) % 30}" for k in range(0, 30, 2))
+             for i in range(40)] + ["own1 own2", "own1 own2", None]
+    good = spark.createDataFrame([(i,) for i in range(0, 20, 2)], "doc_id long")
+
+    def scores():
+        return {r.doc_id: r.loss_difference for r in M.cross_entropy_difference(documents(spark, texts), good).collect()}
+    sent = scores()
+    assert max(sent[i] for i in range(20, 40, 2)) < min(sent[i] for i in range(21, 40, 2))
+    assert sent[40] == sent[41] and sent[42] is None
+    monkeypatch.setattr(M, "MAX_SENT_WORDS", 7)
+    joined = scores()
+    assert all(joined[i] is None if s is None else abs(joined[i] - s) < 1e-9 for i, s in sent.items())
