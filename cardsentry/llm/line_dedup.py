@@ -1,16 +1,14 @@
-"""Duplicate passages, by hashing lines and pieces of lines.
+"""Duplicate passages: every run of ``MIN_WORDS`` words or more that stands in more than one place.
 
-A line is cut after every word whose hash says so, so that a passage copied into the middle
-of another paragraph is cut at the same words as before. From each cut on, the pieces up to
-``UNIT_WORDS`` words or the end of the line make a unit, which is hashed. Units with equal
-digests are one passage wherever they stand; its first occurrence, by document id and then by
-place, is kept and the others are marked with their offsets in the original text. Short
-repetitions are common in clean text, so repeated units that touch or overlap, across lines
-too, only count from ``MIN_WORDS`` words on. A passage can lose the few words before its first
-cut and after its last one; that is why the limit lies below the 50 words it is meant to find.
+All stretches of ``MIN_WORDS`` words are compared, wherever they begin or end in a line. So that
+few rows are shuffled, a stretch travels with its anchor, the ``UNIT_WORDS`` words in it with the
+smallest hash: equal stretches have equal anchors, and neighbouring ones mostly share theirs. Only
+stretches whose anchor stands in several places are compared with each other. Those that are equal
+are one passage; its first occurrence, by document id and then by place, is kept and the others
+are marked, line by line, with their offsets in the original text.
 
 Words are compared with A-Z in lower case and white space ignored. Null and empty texts have
-no units. Equal rows are one document. Other columns are ignored by ``passage_occurrences`` and
+no passages. Equal rows are one document. Other columns are ignored by ``passage_occurrences`` and
 ``repeated_lines`` and kept by ``remove_lines``.
 """
 
@@ -26,79 +24,123 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.common import hashed_words, range_hashes
 
-MIN_WORDS = 35
-UNIT_WORDS = 8
-_WORDS_A_CUT = 6
-_COLUMNS = ["line", "start", "end", "word", "n_words", "digest"]
-
-
-def text_units(text: bytes) -> list[np.ndarray]:
-    """For each unit of a text: its line, start and end in code points, first word, words and digest."""
-    starts, _, words = hashed_words(text)
-    if not len(words):
-        return [np.empty(0, dtype=np.int64)] * len(_COLUMNS)
-    letters = np.frombuffer(text, dtype=np.uint8)
-    breaks = np.concatenate([np.flatnonzero(letters == 10), [len(letters)]])
-    line = np.searchsorted(breaks, starts)
-    line_ends = np.flatnonzero(np.diff(line, append=-1)) + 1
-    cuts = np.union1d(np.flatnonzero((words >> np.uint64(40)) % np.uint64(_WORDS_A_CUT) == 0) + 1, line_ends)
-    first = np.concatenate([[0], cuts[:-1]])
-    line_end = line_ends[np.searchsorted(line_ends, first, side="right")]
-    last = np.minimum(cuts[np.minimum(np.searchsorted(cuts, first + UNIT_WORDS), len(cuts) - 1)], line_end)
-    # A unit at either end of its line takes the white space there with it.
-    opens = np.concatenate([[True], line[first[1:]] != line[first[1:] - 1]])
-    begin = np.where(opens, np.concatenate([[-1], breaks])[line[first]] + 1, starts[first])
-    end = np.where(last == line_end, breaks[line[first]], np.append(starts, 0)[last])
-    points = np.concatenate([[0], np.cumsum(letters & 0xC0 != 0x80)])
-    return [line[first], points[begin], points[end], first, last - first, range_hashes(words, first, last).view(np.int64)]
-
-
-def hash_units(docs: DataFrame) -> DataFrame:
-    """A row for each unit, with its offsets in code points."""
+MIN_WORDS = 50
+UNIT_WORDS = 20
+_PLACE = ["doc_id", "text_key", "word"]
+
+
+def text_anchors(text: bytes, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors' hashes, the first stretch of each, and the hashes of all stretches of ``min_words`` words."""
+    _, _, words = hashed_words(text)
+    stretches = np.arange(len(words) - min_words + 1)
+    if not len(stretches):
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
+    unit = min(UNIT_WORDS, min_words)
+    at = np.arange(len(words) - unit + 1)
+    units = range_hashes(words, at, at + unit)
+    # Half a hash above its place: the smallest one of a stretch tells where its anchor is, the first among equals.
+    smallest = (units >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64)
+    width, spanned = min_words - unit + 1, 1
+    while spanned < width:
+        step = min(spanned, width - spanned)
+        smallest, spanned = np.minimum(smallest[:-step], smallest[step:]), spanned + step
+    anchor = (smallest & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    first = np.flatnonzero(np.diff(anchor, prepend=-1))
+    # Stretches only meet others with an equal anchor, so half of their hash tells them apart.
+    hashes = (range_hashes(words, stretches, stretches + min_words) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return units[anchor[first]].view(np.int64), first, hashes
+
+
+def hash_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """A row for each anchor, with the first of its stretches (``word``) and the hashes of them all."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                units = [text_units(t or b"") for t in part.column("text").cast(pa.binary()).to_pylist()]
-                of_row = pa.array(np.repeat(np.arange(len(units)), [len(u[0]) for u in units]))
+                found = [text_anchors(t or b"", min_words) for t in part.column("text").cast(pa.binary()).to_pylist()]
+                anchors, first, hashes = map(np.concatenate, zip(*found, strict=True))
+                of_row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+                before = np.cumsum([0, *[len(f[2]) for f in found]])
+                ends = np.append(first + before[of_row.to_numpy()], before[-1]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(of_row), part.column("text_key").take(of_row),
-                     *[pa.array(np.concatenate(c).astype(np.int64 if name == "digest" else np.int32))
-                       for name, c in zip(_COLUMNS, zip(*units, strict=True), strict=True)]],
-                    ["doc_id", "text_key", *_COLUMNS])
+                    [part.column("doc_id").take(of_row), part.column("text_key").take(of_row), pa.array(anchors),
+                     pa.array(first.astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes))],
+                    ["doc_id", "text_key", "anchor", "word", "hashes"])
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(
-        run, f"doc_id {kind}, text_key long, line int, start int, end int, word int, n_words int, digest long")
+    return rows.mapInArrow(run, f"doc_id {kind}, text_key long, anchor long, word int, hashes array<int>")
+
+
+def repeated_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """For each document, the ranges of words that stand elsewhere too, and where each stands first."""
+    place = F.struct(*_PLACE)
+
+    def in_several_places(rows: DataFrame, *same: str) -> DataFrame:
+        equal = Window.partitionBy(*same)
+        return (rows.withColumn("first", F.min(place).over(equal)).withColumn("last", F.max(place).over(equal))
+                .where(F.col("first") != F.col("last")).drop("last"))
+
+    anchors = in_several_places(hash_stretches(docs, min_words), "anchor").withColumn("from", F.col("word"))
+    stretches = anchors.select("doc_id", "text_key", "anchor", "from", F.posexplode("hashes").alias("n", "hash")).select(
+        "*", (F.col("from") + F.col("n")).alias("word"))
+    # Stretches of one anchor overlap, so they cover all words from the first to the last one.
+    ranges = in_several_places(stretches, "anchor", "hash").groupBy(
+        "anchor", "doc_id", "text_key", "from", (place == F.col("first")).alias("kept")).agg(
+        F.min("word").alias("word"), (F.max("word") + min_words).alias("end"), F.min_by("first", "word").alias("first"))
+    return ranges.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct(
+        "kept", "word", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.word").alias("first_word")))).alias("ranges"))
+
+
+def line_parts(text: str, ranges: list[dict]) -> Iterator[tuple]:
+    """Sorted ranges of words as lines and parts of lines.
+
+    Each has its line, start and end in code points, number of words, first document and word there, and ``kept``.
+    """
+    letters = np.frombuffer(text.encode(), dtype=np.uint8)
+    starts, _, _ = hashed_words(letters.tobytes())
+    breaks = np.concatenate([[-1], np.flatnonzero(letters == 10), [len(letters)]])
+    line = np.searchsorted(breaks, starts) - 1
+    points = np.concatenate([[0], np.cumsum(letters & 0xC0 != 0x80)])
+    done = {True: 0, False: 0}
+    parts: list[list] = []
+    for r in ranges:
+        at = max(r["word"], done[r["kept"]])
+        while at < r["end"]:
+            stop = min(r["end"], int(np.searchsorted(line, line[at], side="right")))
+            if parts and parts[-1][1] == at and parts[-1][2]["kept"] == r["kept"] and line[at - 1] == line[at]:
+                parts[-1][1] = stop
+            else:
+                parts.append([at, stop, r])
+            at = stop
+        done[r["kept"]] = max(at, done[r["kept"]])
+    for first, stop, r in parts:
+        # A part at either end of its line takes the white space there with it.
+        opens = first == 0 or line[first - 1] != line[first]
+        closes = stop == len(line) or line[stop] != line[first]
+        begin = breaks[line[first]] + 1 if opens else starts[first]
+        end = breaks[line[first] + 1] if closes else starts[stop]
+        yield (int(line[first]), int(points[begin]), int(points[end]), stop - first, r["first_doc_id"], r["first_word"], r["kept"])
 
 
 def passage_occurrences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Every occurrence of the passages that stand in more than one place, line by line.
 
     doc_id, text_key, line, start, end and n_words of each line, or part of one, and where the
-    passage stands first (first_doc_id, first_start). ``kept`` tells that first occurrence from
-    the ones to remove.
+    passage stands first (first_doc_id, and first_word, counted from 0). ``kept`` tells that first
+    occurrence from the ones to remove.
     """
-    place = F.struct("doc_id", "text_key", "start")
-    equal = Window.partitionBy("digest")
-    repeated = (hash_units(docs).withColumn("first", F.min(place).over(equal)).withColumn("last", F.max(place).over(equal))
-                .where(F.col("first") != F.col("last")).withColumn("kept", place == F.col("first")).drop("digest", "last"))
-    # One shuffle by document serves all the steps from here on.
-    again = repeated.repartition("doc_id", "text_key").distinct()
-    document = Window.partitionBy("doc_id", "text_key", "kept")
-    before = document.orderBy("word").rowsBetween(Window.unboundedPreceding, -1)
-    reached = again.withColumn("reached", F.max(F.col("word") + F.col("n_words")).over(before))
-    runs = reached.withColumn("run", F.sum(F.when(F.col("word") <= F.col("reached"), 0).otherwise(1)).over(
-        document.orderBy("word").rowsBetween(Window.unboundedPreceding, 0)))
-    end_word = F.max(F.col("word") + F.col("n_words"))
-    parts = runs.groupBy("doc_id", "text_key", "kept", "run", "line").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), (end_word - F.min("word")).alias("n_words"),
-        F.min_by("first", "word").alias("first"))
-    in_run = F.sum("n_words").over(Window.partitionBy("doc_id", "text_key", "kept", "run"))
-    return (parts.withColumn("in_run", in_run).where(F.col("in_run") >= min_words)
-            .select("doc_id", "text_key", "line", "start", "end", "n_words",
-                    F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"), "kept"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    @F.udf(f"array<struct<line int, start int, end int, n_words int, first_doc_id {kind}, first_word int, kept boolean>>")
+    def parts(text, ranges):
+        return list(line_parts(text, ranges))
+
+    left, right = docs.select("doc_id", "text").alias("docs"), repeated_stretches(docs, min_words).alias("found")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.xxhash64("docs.text") == F.col("found.text_key"))
+    # Ranges grow with the documents, so they are never sent to every task.
+    return (left.join(right.hint("merge"), same).select("found.doc_id", "text_key", F.explode(parts("text", "ranges")).alias("part"))
+            .select("doc_id", "text_key", "part.*").distinct())
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

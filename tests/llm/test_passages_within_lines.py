@@ -47,6 +47,19 @@ def test_passages_copied_into_paragraphs_are_found(spark):
     assert caught >= 0.8 * sum(map(len, expected.values()))
 
 
+def test_passages_of_just_enough_words_are_found_whole(spark):
+    rng = random.Random(7)
+    texts = []
+    for i in range(40):
+        # Every passage stands in two texts; half of them are one word too short.
+        words = prose(5000 + i, rng.randint(30, 90)).split()
+        words[20:20] = prose(i // 2, L.MIN_WORDS - i // 2 % 2).split()
+        texts.append(f"{' '.join(words[:45])}\n{' '.join(words[45:])}")
+    expected = repeated_words(texts, L.MIN_WORDS)
+    assert len(expected) == 10
+    assert marked_words(spark, texts) == expected
+
+
 def test_part_of_a_line_goes_and_the_rest_stays(spark):
     passage = prose(1, 80)
     texts = [f"own {passage} words", f"Über {prose(2, 20)} {passage} {prose(3, 20)}\nnext line", *ODD_TEXTS[:-1]]
