@@ -25,16 +25,17 @@ from pyspark.sql import functions as F
 from cardsentry.llm.common import hashed_words, range_hashes
 
 MIN_WORDS = 50
-UNIT_WORDS = 20
-_PLACE = ["doc_id", "text_key", "word"]
+UNIT_WORDS = 12
+_PLACE = ["doc_id", "text_key", "word", "start"]
+_BLOCK = 1 << 14  # offsets within a block fit in two bytes
 
 
-def text_anchors(text: bytes, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors' hashes, the first stretch of each, and the hashes of all stretches of ``min_words`` words."""
-    _, _, words = hashed_words(text)
+def text_anchors(text: bytes, min_words: int = MIN_WORDS) -> list[np.ndarray]:
+    """The anchors' hashes and the first stretch of each; the hashes and offsets of all stretches of ``min_words`` words."""
+    starts, _, words = hashed_words(text)
     stretches = np.arange(len(words) - min_words + 1)
     if not len(stretches):
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
+        return [np.empty(0, np.int64)] * 4
     unit = min(UNIT_WORDS, min_words)
     at = np.arange(len(words) - unit + 1)
     units = range_hashes(words, at, at + unit)
@@ -45,14 +46,15 @@ def text_anchors(text: bytes, min_words: int = MIN_WORDS) -> tuple[np.ndarray, n
         step = min(spanned, width - spanned)
         smallest, spanned = np.minimum(smallest[:-step], smallest[step:]), spanned + step
     anchor = (smallest & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.diff(anchor, prepend=-1))
+    offsets = np.cumsum(np.frombuffer(text, dtype=np.uint8) & 0xC0 != 0x80)[starts[stretches]] - 1
+    first = np.flatnonzero(np.diff(anchor, prepend=-1) | np.diff(offsets // _BLOCK, prepend=0))
     # Stretches only meet others with an equal anchor, so half of their hash tells them apart.
     hashes = (range_hashes(words, stretches, stretches + min_words) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-    return units[anchor[first]].view(np.int64), first, hashes
+    return [units[anchor[first]].view(np.int64), first, hashes, offsets]
 
 
 def hash_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """A row for each anchor, with the first of its stretches (``word``) and the hashes of them all."""
+    """A row for each anchor, with the first of its stretches (``word``), the hashes of them all and their offsets in a block of the text."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,16 +62,20 @@ def hash_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 found = [text_anchors(t or b"", min_words) for t in part.column("text").cast(pa.binary()).to_pylist()]
-                anchors, first, hashes = map(np.concatenate, zip(*found, strict=True))
+                anchors, first, hashes, offsets = map(np.concatenate, zip(*found, strict=True))
                 of_row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
                 before = np.cumsum([0, *[len(f[2]) for f in found]])
-                ends = np.append(first + before[of_row.to_numpy()], before[-1]).astype(np.int32)
+                begin = (first + before[of_row.to_numpy()]).astype(np.int64)
+                ends = pa.array(np.append(begin, before[-1]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(of_row), part.column("text_key").take(of_row), pa.array(anchors),
-                     pa.array(first.astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes))],
-                    ["doc_id", "text_key", "anchor", "word", "hashes"])
+                     pa.array(first.astype(np.int32)), pa.array((offsets[begin] // _BLOCK).astype(np.int32)),
+                     pa.ListArray.from_arrays(ends, pa.array(hashes.astype(np.int32))),
+                     pa.ListArray.from_arrays(ends, pa.array((offsets % _BLOCK).astype(np.int16)))],
+                    ["doc_id", "text_key", "anchor", "word", "start", "hashes", "offsets"])
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, text_key long, anchor long, word int, hashes array<int>")
+    return rows.mapInArrow(run, f"doc_id {kind}, text_key long, anchor long, word int, start int, "
+                                f"hashes array<int>, offsets array<smallint>")
 
 
 def repeated_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -82,20 +88,22 @@ def repeated_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
                 .where(F.col("first") != F.col("last")).drop("last"))
 
     anchors = in_several_places(hash_stretches(docs, min_words), "anchor").withColumn("from", F.col("word"))
-    stretches = anchors.select("doc_id", "text_key", "anchor", "from", F.posexplode("hashes").alias("n", "hash")).select(
-        "*", (F.col("from") + F.col("n")).alias("word"))
+    stretches = anchors.select("doc_id", "text_key", "anchor", "from", F.col("start").alias("block"),
+                               F.posexplode(F.arrays_zip("hashes", "offsets")).alias("n", "one")).select(
+        "doc_id", "text_key", "anchor", "from", F.col("one.hashes").alias("hash"), (F.col("from") + F.col("n")).alias("word"),
+        (F.col("block") * _BLOCK + F.col("one.offsets")).alias("start"))
     # Stretches of one anchor overlap, so they cover all words from the first to the last one.
     ranges = in_several_places(stretches, "anchor", "hash").groupBy(
         "anchor", "doc_id", "text_key", "from", (place == F.col("first")).alias("kept")).agg(
         F.min("word").alias("word"), (F.max("word") + min_words).alias("end"), F.min_by("first", "word").alias("first"))
     return ranges.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct(
-        "kept", "word", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.word").alias("first_word")))).alias("ranges"))
+        "kept", "word", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")))).alias("ranges"))
 
 
 def line_parts(text: str, ranges: list[dict]) -> Iterator[tuple]:
     """Sorted ranges of words as lines and parts of lines.
 
-    Each has its line, start and end in code points, number of words, first document and word there, and ``kept``.
+    Each has its line, start and end in code points, number of words, first document and offset there, and ``kept``.
     """
     letters = np.frombuffer(text.encode(), dtype=np.uint8)
     starts, _, _ = hashed_words(letters.tobytes())
@@ -120,19 +128,19 @@ def line_parts(text: str, ranges: list[dict]) -> Iterator[tuple]:
         closes = stop == len(line) or line[stop] != line[first]
         begin = breaks[line[first]] + 1 if opens else starts[first]
         end = breaks[line[first] + 1] if closes else starts[stop]
-        yield (int(line[first]), int(points[begin]), int(points[end]), stop - first, r["first_doc_id"], r["first_word"], r["kept"])
+        yield (int(line[first]), int(points[begin]), int(points[end]), stop - first, r["first_doc_id"], r["first_start"], r["kept"])
 
 
 def passage_occurrences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Every occurrence of the passages that stand in more than one place, line by line.
 
     doc_id, text_key, line, start, end and n_words of each line, or part of one, and where the
-    passage stands first (first_doc_id, and first_word, counted from 0). ``kept`` tells that first
+    passage stands first (first_doc_id, first_start). ``kept`` tells that first
     occurrence from the ones to remove.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    @F.udf(f"array<struct<line int, start int, end int, n_words int, first_doc_id {kind}, first_word int, kept boolean>>")
+    @F.udf(f"array<struct<line int, start int, end int, n_words int, first_doc_id {kind}, first_start int, kept boolean>>")
     def parts(text, ranges):
         return list(line_parts(text, ranges))
 

@@ -76,6 +76,7 @@ def test_the_first_occurrence_is_listed_as_kept(spark):
     docs = documents(spark, [f"own {passage} words", prose(2, 90), f"{prose(3, 20)} {passage}", passage])
     found = L.passage_occurrences(docs.union(docs)).collect()
     assert sorted((r.doc_id, r.kept, r.first_doc_id) for r in found) == [(0, True, 0), (2, False, 0), (3, False, 0)]
+    assert {r.first_start for r in found} == {len("own ")}
     assert L.passage_occurrences(documents(spark, [prose(4, 90)]).union(documents(spark, [prose(4, 90)]))).count() == 0
 
 
